@@ -7,3 +7,19 @@ folder of Parquet tables (``feedworks.plans``).
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send the package's functions and classes to Python workers by value.
+
+    UDFs and model backends then run on executors where the package is not
+    installed, such as a local session started from a source checkout.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -83,5 +83,6 @@ def set_json_field(value: Column, name: str, new_value: Column) -> Column:
     """
     fields = F.from_json(value, "map<string,variant>")
     kept = F.map_filter(fields, lambda k, _v: k != F.lit(name))
-    replacement = F.coalesce(F.to_variant_object(new_value), F.parse_json(F.lit("null")))
+    wrapped = F.parse_json(F.to_json(F.struct(new_value.alias("v")), {"ignoreNullFields": "false"}))
+    replacement = F.variant_get(wrapped, "$.v", "variant")
     return F.to_json(F.map_concat(kept, F.create_map(F.lit(name), replacement)))

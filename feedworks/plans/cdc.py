@@ -180,3 +180,28 @@ def conform_to_table(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Records per topic and load outcome over the change and post topics."""
     return records.quarantine_report(_messages(spark, root), load(spark, root, "post_messages"))
+
+
+# The connector's topic routing: every table of the public schema goes to one topic.
+ROUTE_REGEX = "DockerServer.public.(.*)"
+ROUTE_REPLACEMENT = "demo_data"
+
+
+def route_topic(spark: SparkSession, root: str, regex: str = ROUTE_REGEX, replacement: str = ROUTE_REPLACEMENT) -> DataFrame:
+    """Each change record's capture topic and the topic it is routed to."""
+    decoded = cdc.decode_changes(cdc.distinct_records(_messages(spark, root))).filter("is_object")
+    original = F.concat(F.lit("DockerServer."), F.col("source_schema"), F.lit("."), F.col("source_table"))
+    return decoded.select(
+        "partition", "offset", original.alias("original_topic"),
+        cdc.route_topic(original, regex, replacement).alias("routed_topic"),
+    )
+
+
+
+def decode_decimals(encoded: DataFrame, columns: dict[str, tuple[int, int]]) -> DataFrame:
+    """Replace each base64 decimal column, named with its (precision, scale), by its decimal value."""
+    from feedworks.functions.decimal import decode_base64_decimal
+
+    return encoded.withColumns(
+        {name: decode_base64_decimal(F.col(name), precision, scale) for name, (precision, scale) in columns.items()}
+    )
