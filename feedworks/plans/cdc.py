@@ -205,3 +205,240 @@ def decode_decimals(encoded: DataFrame, columns: dict[str, tuple[int, int]]) ->
     return encoded.withColumns(
         {name: decode_base64_decimal(F.col(name), precision, scale) for name, (precision, scale) in columns.items()}
     )
+
+
+# ---- reference SQL (DuckDB, over the input tables registered as views) ----------
+#
+# Independent statements of what several jobs above return, used by the tests
+# to check them. They share the decoding of the change topic, written afresh
+# here with DuckDB's JSON functions rather than the library's code.
+
+
+def _json_bigint(field: str) -> str:
+    """A JSON integer field as BIGINT, null for any other JSON type."""
+    path = f"'$.\"{field}\"'"
+    return (
+        f"CASE WHEN json_type(value, {path}) IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract_string(value, {path}) AS BIGINT) END"
+    )
+
+
+def _uint32_ok(field: str) -> str:
+    """The id field is absent, JSON null, or an integer from 0 to 4294967295."""
+    path = f"'$.\"{field}\"'"
+    return (
+        f"(json_type(value, {path}) IS NULL OR json_type(value, {path}) = 'NULL' "
+        f"OR coalesce({_json_bigint(field)} BETWEEN 0 AND 4294967295, false))"
+    )
+
+
+# Distinct topic records holding a JSON object, with typed envelope fields.
+DECODED_CHANGES_CTE = f"""
+objects AS (
+    SELECT DISTINCT "partition", "offset", "timestamp", "key", value
+    FROM cdc_messages
+    WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+),
+decoded AS (
+    SELECT
+        "partition", "offset", "timestamp", "key",
+        {_json_bigint("before.id")} AS before_id,
+        json_extract_string(value, '$."before.message"') AS before_message,
+        {_json_bigint("after.id")} AS after_id,
+        json_extract_string(value, '$."after.message"') AS after_message,
+        json_extract_string(value, '$."source.schema"') AS source_schema,
+        json_extract_string(value, '$."source.table"') AS source_table,
+        {_json_bigint("source.ts_ms")} AS source_ts_ms,
+        {_json_bigint("ts_ms")} AS ts_ms,
+        json_type(value, '$.ts_ms') AS ts_ms_type,
+        json_extract_string(value, '$.op') AS op,
+        {_json_bigint("source.lsn")} AS seq,
+        {_uint32_ok("before.id")} AND {_uint32_ok("after.id")} AS ids_ok
+    FROM objects
+),
+changes AS (
+    SELECT *, coalesce(after_id, before_id) AS id
+    FROM decoded
+    WHERE op IN ('r', 'c', 'u', 'd') AND ids_ok AND seq IS NOT NULL
+),
+demo_changes AS (
+    SELECT * FROM changes
+    WHERE source_schema = 'public' AND source_table IN ('demo_table1', 'demo_table2')
+)"""
+
+# Current row per (table, id) over every captured table: the highest seq decides, deletes leave no row.
+CURRENT_STATE_SQL = f"""
+WITH {DECODED_CHANGES_CTE},
+ranked AS (
+    SELECT source_table AS table_name, id, op, after_message AS message,
+           row_number() OVER (PARTITION BY source_table, id ORDER BY seq DESC) AS rn
+    FROM changes
+)
+SELECT table_name, id, message FROM ranked WHERE rn = 1 AND op <> 'd'
+"""
+
+# The two replicated tables with deletes applied, as the replication job leaves them.
+REPLICATED_TABLES_SQL = f"""
+WITH {DECODED_CHANGES_CTE},
+ranked AS (
+    SELECT source_table AS table_name, id, op, after_message AS message,
+           row_number() OVER (PARTITION BY source_table, id ORDER BY seq DESC) AS rn
+    FROM demo_changes
+)
+SELECT table_name, id, message FROM ranked WHERE rn = 1 AND op <> 'd'
+"""
+
+# The two replicated tables at 2024-03-15 00:00 UTC: changes captured up to then decide.
+STATE_AS_OF_SQL = f"""
+WITH {DECODED_CHANGES_CTE},
+ranked AS (
+    SELECT source_table AS table_name, id, op, after_message AS message,
+           row_number() OVER (PARTITION BY source_table, id ORDER BY seq DESC) AS rn
+    FROM demo_changes
+    WHERE source_ts_ms <= epoch_ms(TIMESTAMP '2024-03-15 00:00:00')
+)
+SELECT table_name, id, message FROM ranked WHERE rn = 1 AND op <> 'd'
+"""
+
+# Deletes ignored: the last written after-image per (table, after id).
+STATE_WITHOUT_DELETES_SQL = f"""
+WITH {DECODED_CHANGES_CTE},
+ranked AS (
+    SELECT source_table AS table_name, after_id AS id, after_message AS message,
+           row_number() OVER (PARTITION BY source_table, after_id ORDER BY seq DESC) AS rn
+    FROM demo_changes
+    WHERE op <> 'd'
+)
+SELECT table_name, id, message FROM ranked WHERE rn = 1
+"""
+
+# Version intervals: each non-delete change is valid until the key's next change.
+ROW_HISTORY_SQL = f"""
+WITH {DECODED_CHANGES_CTE},
+once AS (
+    SELECT DISTINCT source_table, id, seq, op, after_message FROM demo_changes
+),
+linked AS (
+    SELECT *, lead(seq) OVER (PARTITION BY source_table, id ORDER BY seq) AS next_seq FROM once
+)
+SELECT source_table AS table_name, id, seq AS valid_from, next_seq AS valid_to, after_message AS message
+FROM linked WHERE op <> 'd'
+"""
+
+# Distinct changes per schema, table, op and UTC day of capture.
+CHANGE_COUNTS_SQL = f"""
+WITH {DECODED_CHANGES_CTE}
+SELECT source_schema, source_table, op, CAST(epoch_ms(source_ts_ms) AS DATE) AS day,
+       CAST(count(DISTINCT seq) AS BIGINT) AS changes
+FROM changes
+GROUP BY ALL
+"""
+
+# The flat change log: loadable records once per topic position.
+CHANGE_LOG_SQL = f"""
+WITH {DECODED_CHANGES_CTE}
+SELECT "partition", "offset", before_id, before_message, after_id, after_message, source_table, ts_ms, op, seq
+FROM decoded
+WHERE op IN ('r', 'c', 'u', 'd') AND ids_ok
+  AND (ts_ms_type IS NULL OR ts_ms_type = 'NULL' OR coalesce(ts_ms >= 0, false))
+"""
+
+# One table's view of the change log: after-image id and message of every version.
+TABLE_VIEW_SQL = f"""
+WITH {DECODED_CHANGES_CTE}
+SELECT "partition", "offset", after_id AS id, after_message AS message, seq
+FROM decoded
+WHERE op IN ('r', 'c', 'u', 'd') AND ids_ok
+  AND (ts_ms_type IS NULL OR ts_ms_type = 'NULL' OR coalesce(ts_ms >= 0, false))
+  AND source_table = 'demo_table1'
+"""
+
+# Records of the include-listed tables, repeats kept.
+INCLUDE_TABLES_SQL = f"""
+SELECT "partition", "offset",
+       {_json_bigint("source.lsn")} AS seq,
+       json_extract_string(value, '$."source.schema"') AS source_schema,
+       json_extract_string(value, '$."source.table"') AS source_table
+FROM cdc_messages
+WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+  AND regexp_full_match(
+      json_extract_string(value, '$."source.schema"') || '.' || json_extract_string(value, '$."source.table"'),
+      '(public.demo_table1)|(public.demo_table2)')
+"""
+
+# Topic records without tombstones.
+DROP_TOMBSTONES_SQL = """
+SELECT topic, "partition", "offset", "timestamp", "key", value FROM cdc_messages WHERE value IS NOT NULL
+"""
+
+# The rendered message key of each change and whether it equals the stored key.
+RECORD_KEY_SQL = f"""
+WITH {DECODED_CHANGES_CTE},
+keyed AS (
+    SELECT "partition", "offset", "key",
+           'Struct{{id=' || coalesce(
+               CASE WHEN json_type(value, '$."after.id"') NOT IN ('NULL') THEN json_extract_string(value, '$."after.id"') END,
+               CASE WHEN json_type(value, '$."before.id"') NOT IN ('NULL') THEN json_extract_string(value, '$."before.id"') END
+           ) || '}}' AS rendered_key
+    FROM objects
+)
+SELECT "partition", "offset", rendered_key, coalesce(rendered_key = "key", false) AS matches FROM keyed
+"""
+
+# Each table after replaying its committed writes: the highest lsn per key decides.
+MUTATIONS_STATE_SQL = """
+WITH ranked AS (
+    SELECT table_name, id, message, is_delete,
+           row_number() OVER (PARTITION BY table_name, id ORDER BY lsn DESC) AS rn
+    FROM row_mutations
+)
+SELECT table_name, id, message FROM ranked WHERE rn = 1 AND NOT is_delete
+"""
+
+# Create, update and delete events: a key is live after a non-delete write.
+CHANGE_EVENTS_SQL = """
+WITH linked AS (
+    SELECT *,
+           lag(is_delete) OVER (PARTITION BY table_name, id ORDER BY lsn) AS prev_is_delete,
+           lag(message) OVER (PARTITION BY table_name, id ORDER BY lsn) AS prev_message
+    FROM row_mutations
+),
+staged AS (
+    SELECT *, coalesce(NOT prev_is_delete, false) AS live FROM linked
+)
+SELECT lsn AS seq, table_name, id,
+       CASE WHEN is_delete THEN 'd' WHEN live THEN 'u' ELSE 'c' END AS op,
+       CASE WHEN live THEN {'id': id, 'message': prev_message} END AS before,
+       CASE WHEN NOT is_delete THEN {'id': id, 'message': message} END AS after,
+       epoch_us(committed_at) // 1000 AS ts_ms
+FROM staged
+WHERE NOT is_delete OR live
+"""
+
+# The replica as a fully merged replacing table: latest insert per key.
+REPLICA_LATEST_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, id ORDER BY inserted_at DESC) AS rn FROM replica_rows
+)
+SELECT table_name, id, message, inserted_at FROM ranked WHERE rn = 1
+"""
+
+# Source against replica per key; a null source message equals an empty replica message.
+RECONCILE_SQL = f"""
+WITH latest AS ({REPLICA_LATEST_SQL}),
+src AS (SELECT DISTINCT table_name, id, message FROM source_rows)
+SELECT coalesce(s.table_name, r.table_name) AS table_name,
+       coalesce(s.id, r.id) AS id,
+       CASE WHEN r.id IS NULL THEN 'missing'
+            WHEN s.id IS NULL THEN 'extra'
+            WHEN coalesce(s.message, '') = r.message THEN 'match'
+            ELSE 'mismatch' END AS status,
+       s.message AS source_message,
+       r.message AS replica_message
+FROM src s FULL OUTER JOIN latest r ON s.table_name = r.table_name AND s.id = r.id
+"""
+
+# Keys per table and reconcile status.
+DRIFT_SUMMARY_SQL = f"""
+SELECT table_name, status, CAST(count(*) AS BIGINT) AS keys FROM ({RECONCILE_SQL}) GROUP BY ALL
+"""

@@ -338,3 +338,50 @@ def top_posters_approx(spark: SparkSession, root: str) -> DataFrame:
 def stream_stall_detect(spark: SparkSession, root: str, start: dt.datetime = DEFAULT_WATCH_START) -> DataFrame:
     """Every silence of a feed longer than its timeout, from ``start`` on."""
     return monitoring.feed_stalls(_statuses(spark, root), load(spark, root, "feeds"), F.lit(start))
+
+
+# ---- reference SQL (DuckDB, over the input tables registered as views) ----------
+
+# One row per status id with its tag count, language default and application name.
+TAG_COUNT_SQL = "SELECT DISTINCT id, CAST(coalesce(len(tags), 0) AS INTEGER) AS tags FROM statuses"
+LANGUAGE_DEFAULT_SQL = "SELECT DISTINCT id, coalesce(language, 'unknown') AS language FROM statuses"
+APP_NAME_SQL = "SELECT DISTINCT id, CASE WHEN application IS NULL THEN '' ELSE application.name END AS app FROM statuses"
+
+# One row per stored post.
+RESULTS_DEDUP_SQL = "SELECT DISTINCT m_id, created_at, username, bot, mastodon_text, sentiment FROM sentiment_results"
+
+# The stored answer split on ';', each field trimmed of Unicode white space and
+# upper-cased ('ß' is written 'SS' first, as full Unicode upper-casing does),
+# then checked against each facet's vocabulary.
+PARSED_LABELS_SQL = r"""
+WITH results AS (SELECT DISTINCT m_id, sentiment FROM sentiment_results),
+split AS (
+    SELECT m_id, list_transform(
+        string_split(sentiment, ';'),
+        lambda f: upper(replace(regexp_replace(f, '^[\s\p{Z}\x0b\x1c-\x1f\x85]+|[\s\p{Z}\x0b\x1c-\x1f\x85]+$', '', 'g'), 'ß', 'SS'))
+    ) AS f
+    FROM results
+),
+labelled AS (
+    SELECT m_id, len(f) AS n,
+        CASE WHEN f[1] IN ('POSITIVE', 'NEGATIVE', 'NEUTRAL', 'UNKNOWN') THEN f[1] END AS label_sentiment,
+        CASE WHEN regexp_full_match(f[2], '[A-Z]{2,3}|UNKNOWN') THEN f[2] END AS label_language,
+        CASE WHEN f[3] IN ('HAS SARCASM', 'NO SARCASM', 'UNKNOWN') THEN f[3]
+             WHEN f[3] = 'HASSARCASM' THEN 'HAS SARCASM'
+             WHEN f[3] = 'NOSARCASM' THEN 'NO SARCASM' END AS label_sarcasm,
+        CASE WHEN f[4] IN ('NEWS', 'POLITICS', 'ENTERTAINMENT', 'SPORTS', 'TECHNOLOGY', 'HEALTH', 'CULTURE',
+                           'TRAVEL', 'FASHION', 'BEAUTY', 'FOOD') THEN f[4] END AS label_category,
+        CASE WHEN f[5] IN ('APPROPRIATE', 'INAPPROPRIATE') THEN f[5] END AS label_appropriateness
+    FROM split
+)
+SELECT m_id, label_sentiment, label_language, label_sarcasm, label_category, label_appropriateness,
+    coalesce(n = 5 AND label_sentiment IS NOT NULL AND label_language IS NOT NULL AND label_sarcasm IS NOT NULL
+             AND label_category IS NOT NULL AND label_appropriateness IS NOT NULL, false) AS well_formed
+FROM labelled
+"""
+
+SENTIMENT_LABEL_SQL = f"SELECT m_id, label_sentiment AS label FROM ({PARSED_LABELS_SQL})"
+LANGUAGE_LABEL_SQL = f"SELECT m_id, label_language AS label FROM ({PARSED_LABELS_SQL})"
+SARCASM_LABEL_SQL = f"SELECT m_id, label_sarcasm AS label FROM ({PARSED_LABELS_SQL})"
+CATEGORY_LABEL_SQL = f"SELECT m_id, label_category AS label FROM ({PARSED_LABELS_SQL})"
+APPROPRIATENESS_LABEL_SQL = f"SELECT m_id, label_appropriateness AS label FROM ({PARSED_LABELS_SQL})"
