@@ -23,8 +23,7 @@ def parse_json_object(value: Column) -> Column:
     Invalid, truncated or empty text, the literal ``null``, arrays, numbers and
     strings all give null.
     """
-    parsed = F.try_parse_json(value)
-    return F.when(value.rlike(r"^\s*\{") & parsed.isNotNull(), parsed)
+    return F.when(value.rlike(r"^\s*\{"), F.try_parse_json(value))
 
 
 def field(v: Column, name: str) -> Column:

@@ -51,8 +51,7 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     parsed = messages.withColumn("_v", J.parse_json_object(F.col("value")))
     v = F.col("_v")
     op = J.json_string(v, "op")
-    decoded = parsed.select(
-        *[F.col(c) for c in messages.columns],
+    envelope = F.struct(
         v.isNotNull().alias("is_object"),
         J.json_int(v, "before.id").alias("before_id"),
         J.json_string(v, "before.message").alias("before_message"),
@@ -67,6 +66,10 @@ def decode_changes(messages: DataFrame) -> DataFrame:
         J.json_int(v, "source.lsn").alias("seq"),
         (_uint32_id_ok(v, "before.id") & _uint32_id_ok(v, "after.id")).alias("ids_ok"),
     )
+    # All fields come from one parse. The one-row generator keeps later filters
+    # on these fields above it, so the optimizer cannot substitute the field
+    # expressions into a pushed-down filter and parse each value again per field.
+    decoded = parsed.select(*[F.col(c) for c in messages.columns], F.inline(F.array(envelope)))
     known_op = F.coalesce(F.col("op").isin(CHANGE_OPS), F.lit(False))
     return decoded.withColumn(
         "loadable", F.col("is_object") & known_op & F.col("ids_ok")
@@ -100,9 +103,20 @@ def parse_include_list(include_list: str) -> list[str]:
     return [p.strip() for p in include_list.split(",") if p.strip()]
 
 
-def usable_changes(messages: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:
-    """Distinct usable changes of a change topic, optionally restricted to ``schema.table`` names."""
-    changes = decode_changes(distinct_records(drop_tombstones(messages)))
+def usable_changes(
+    messages: DataFrame, tables: Sequence[str] | None = None, per_position: bool = False
+) -> DataFrame:
+    """Usable changes of a change topic, optionally restricted to ``schema.table`` names.
+
+    A change delivered more than once keeps its log position (``seq``), so
+    collapses by ``seq`` absorb repeats without a separate pass. Only jobs that
+    count topic records need ``per_position=True``, which keeps one row per
+    (partition, offset) at the cost of a shuffle of the whole topic.
+    """
+    records = drop_tombstones(messages)
+    if per_position:
+        records = distinct_records(records)
+    changes = decode_changes(records)
     changes = changes.filter("usable")
     if tables is not None:
         changes = changes.filter(

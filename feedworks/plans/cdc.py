@@ -59,7 +59,7 @@ def cdc_change_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def cdc_replication_lag(spark: SparkSession, root: str) -> DataFrame:
     """Approximate capture-to-broker lag percentiles per source table and UTC day."""
-    return cdc.replication_lag(cdc.usable_changes(_messages(spark, root)))
+    return cdc.replication_lag(cdc.usable_changes(_messages(spark, root), per_position=True))
 
 
 def change_log_compaction(spark: SparkSession, root: str) -> DataFrame:
