@@ -35,8 +35,13 @@ from feedworks.schemas import (
 from feedworks.functions.prompt import FENCE, fenced_text
 
 
-class TransportError(RuntimeError):
-    """The model could not be reached or did not answer in time."""
+class TransportError(OSError):
+    """The model could not be reached or did not answer in time.
+
+    A subclass of the built-in ``OSError``, which is what operators catch: the
+    library ships to executors by value, so a backend defined in another module
+    may raise a copy of this class that is not the same object.
+    """
 
 
 class Backend:
@@ -52,12 +57,12 @@ class Backend:
         raise NotImplementedError
 
     def call(self, request: str) -> tuple[int, str]:
-        """``send`` with retries on transport errors only; HTTP errors are replies."""
+        """``send`` with retries on transport errors (``OSError``) only; HTTP errors are replies."""
         attempt = 0
         while True:
             try:
                 return self.send(request)
-            except TransportError:
+            except OSError:
                 if attempt >= self.retries:
                     raise
                 attempt += 1
@@ -161,7 +166,7 @@ def call_model(
                 return None, None
             try:
                 return backend.call(req)
-            except TransportError:
+            except OSError:
                 if on_error == "null":
                     return None, None
                 raise

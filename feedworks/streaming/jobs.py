@@ -81,8 +81,13 @@ def change_log_stream(messages: DataFrame, log_root: str, checkpoint: str, avail
 
 
 def read_change_log(spark, log_root: str) -> DataFrame:
-    """The change log written by ``change_log_stream``, in its declared columns."""
-    return spark.read.parquet(log_root).select(*CHANGE_LOG_SELECT)
+    """The change log written by ``change_log_stream``, one row per topic position.
+
+    A batch removes repeats within itself; a copy of a record redelivered at
+    the same position in a later batch is removed here, on read, so the stream
+    keeps no state that grows with the topic.
+    """
+    return spark.read.parquet(log_root).select(*CHANGE_LOG_SELECT).dropDuplicates(["partition", "offset"])
 
 
 def fanout_stream(
