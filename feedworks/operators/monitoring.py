@@ -196,3 +196,32 @@ def feed_hour_counts(statuses: DataFrame) -> DataFrame:
         F.count(F.when(is_local(F.col("account")), 1)).alias("local_statuses"),
         F.count(F.when(F.col("account.bot"), 1)).alias("bots"),
     ).select("feed", F.col("w.start").alias("window_start"), "statuses", "local_statuses", "bots")
+
+
+def delivery_lag(statuses: DataFrame, late_after_s: int = 3600, accuracy: int = 10000) -> DataFrame:
+    """Per feed and UTC day of posting: how long statuses took to reach the listener.
+
+    Over distinct status ids, ``lag_ms`` is the receive time minus the posting
+    time. ``p50_ms`` and ``p99_ms`` are approximate percentiles (a sketch
+    combined map-side, so a busy feed is not one task); ``late`` counts lags
+    over ``late_after_s`` seconds and ``skewed`` counts statuses received
+    before they were posted, which points at a clock problem.
+    """
+    lag = F.unix_millis(F.col("received_at")) - F.unix_millis(F.col("created_at"))
+    q = F.percentile_approx(F.col("lag_ms"), [0.5, 0.99], accuracy)
+    return (
+        statuses.dropDuplicates(["id"])
+        .select("feed", utc_date(F.col("created_at")).alias("day"), lag.alias("lag_ms"))
+        .groupBy("feed", "day")
+        .agg(
+            F.count(F.lit(1)).alias("statuses"),
+            q.alias("_q"),
+            F.count_if(F.col("lag_ms") > late_after_s * 1000).alias("late"),
+            F.count_if(F.col("lag_ms") < 0).alias("skewed"),
+        )
+        .select(
+            "feed", "day", "statuses",
+            F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p99_ms"),
+            "late", "skewed",
+        )
+    )

@@ -335,6 +335,11 @@ def top_posters_approx(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.top_posters(_statuses(spark, root))
 
 
+def delivery_lag_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Receive lag percentiles and late and clock-skewed status counts per feed and day."""
+    return monitoring.delivery_lag(_statuses(spark, root))
+
+
 def stream_stall_detect(spark: SparkSession, root: str, start: dt.datetime = DEFAULT_WATCH_START) -> DataFrame:
     """Every silence of a feed longer than its timeout, from ``start`` on."""
     return monitoring.feed_stalls(_statuses(spark, root), load(spark, root, "feeds"), F.lit(start))

@@ -173,3 +173,19 @@ def test_reconcile_classes(spark):
         ("t", 1, "match", "a", "a"), ("t", 2, "match", None, ""), ("t", 3, "mismatch", "c", "C"),
         ("t", 4, "missing", "d", None), ("t", 0, "extra", None, ""),
     ])
+
+
+def test_delivery_lag_counts_and_percentiles(spark):
+    from feedworks.operators.monitoring import delivery_lag
+
+    # Status timings made up for the test: one feed, lags in seconds, one repeated id.
+    lags = [5, 1, 3, 7200, -2, 4, 2]
+    rows = [(f"{i}", "f", "2024-03-02 10:00:00", lag) for i, lag in enumerate(lags)] + [("0", "f", "2024-03-02 10:00:00", 5)]
+    df = spark.createDataFrame(rows, "id string, feed string, created string, lag int").select(
+        "id", "feed", F.to_timestamp("created").alias("created_at"),
+        (F.to_timestamp("created") + F.make_interval(secs=F.col("lag"))).alias("received_at"),
+    )
+    row = delivery_lag(df).first()
+    ordered = sorted(lag * 1000 for lag in lags)
+    assert (row.statuses, row.late, row.skewed) == (7, 1, 1)
+    assert row.p50_ms == ordered[3] and row.p99_ms == ordered[6]
