@@ -66,7 +66,7 @@ def change_log_compaction(spark: SparkSession, root: str) -> DataFrame:
     """The last change per key, delete markers kept, written to a new folder."""
     out = work_dir(spark, "compacted-log")
     compacted = cdc.compacted_log(_demo_changes(spark, root))
-    compacted.repartition("table_name").sortWithinPartitions("table_name", "id").write.mode(
+    compacted.repartitionByRange("table_name", "id").sortWithinPartitions("table_name", "id").write.mode(
         "errorifexists"
     ).parquet(out + "/log")
     return spark.read.parquet(out + "/log").select("table_name", "id", "op", "message", "seq")

@@ -163,7 +163,8 @@ def compact_upserts(spark, target_root: str, compacted_root: str) -> None:
 
 
 def _batch_winners(batch: DataFrame, tables: Sequence[str]) -> DataFrame:
-    changes = decode_changes(distinct_records(drop_tombstones(batch))).filter("usable")
+    # Repeats share their log position, so the collapse by seq absorbs them.
+    changes = decode_changes(drop_tombstones(batch)).filter("usable")
     changes = changes.filter(
         F.concat_ws(".", "source_schema", "source_table").isin(list(tables)) & F.col("source_schema").isNotNull()
     ).withColumn("id", F.coalesce("after_id", "before_id"))
@@ -211,9 +212,11 @@ def write_replica_tables(spark, root: str) -> DataFrame:
     """Write one latest-row table per source table from the upserts; returns them read back."""
     current = read_upserted(spark, os.path.join(root, "upserts"))
     target = os.path.join(root, "tables")
-    current.repartition("table_name").sortWithinPartitions("id").write.mode("overwrite").partitionBy(
-        "table_name"
-    ).parquet(target)
+    # Range partitioning on (table, id) spreads every table over many writer
+    # tasks and leaves each file one sorted id range, which Parquet statistics prune.
+    current.repartitionByRange("table_name", "id").sortWithinPartitions("table_name", "id").write.mode(
+        "overwrite"
+    ).partitionBy("table_name").parquet(target)
     return spark.read.parquet(target).select("table_name", "id", "message")
 
 
