@@ -46,16 +46,29 @@ def json_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(field(v, name))
 
 
+def int_value(x: Column) -> Column:
+    """An extracted field variant as BIGINT when it is a JSON integer that fits in 64 bits, else null."""
+    return F.when(F.schema_of_variant(x) == "BIGINT", F.variant_get(x, "$", "bigint"))
+
+
+def string_value(x: Column) -> Column:
+    """An extracted field variant when it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string"))
+
+
+def present(x: Column) -> Column:
+    """An extracted field variant exists and is not JSON null."""
+    return x.isNotNull() & ~F.is_variant_null(x)
+
+
 def json_int(v: Column, name: str) -> Column:
     """The field as BIGINT when it is a JSON integer that fits in 64 bits, else null."""
-    x = field(v, name)
-    return F.when(F.schema_of_variant(x) == "BIGINT", F.variant_get(x, "$", "bigint"))
+    return int_value(field(v, name))
 
 
 def json_string(v: Column, name: str) -> Column:
     """The field when it is a JSON string, else null."""
-    x = field(v, name)
-    return F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string"))
+    return string_value(field(v, name))
 
 
 def json_text(v: Column, name: str) -> Column:

@@ -31,11 +31,24 @@ RECORD_ID = ["partition", "offset"]
 LSN_BUCKET_WIDTH = 1 << 32
 
 
-def _uint32_id_ok(v: Column, name: str) -> Column:
-    """True when the id field is absent, JSON null, or an integer in the UInt32 range."""
-    value = J.json_int(v, name)
-    in_range = value.between(0, UINT32_MAX)
-    return ~J.is_present(v, name) | F.coalesce(in_range, F.lit(False))
+# Envelope fields read from each change record, by output name.
+ENVELOPE_FIELDS = {
+    "before_id": "before.id",
+    "before_message": "before.message",
+    "after_id": "after.id",
+    "after_message": "after.message",
+    "source_schema": "source.schema",
+    "source_table": "source.table",
+    "source_ts_ms": "source.ts_ms",
+    "ts_ms": "ts_ms",
+    "op": "op",
+    "seq": "source.lsn",
+}
+
+
+def _uint32_ok(x: Column) -> Column:
+    """True when an extracted id is absent, JSON null, or an integer in the UInt32 range."""
+    return ~J.present(x) | F.coalesce(J.int_value(x).between(0, UINT32_MAX), F.lit(False))
 
 
 def decode_changes(messages: DataFrame) -> DataFrame:
@@ -48,28 +61,24 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     ``ids_ok`` (each present id is a UInt32) and ``usable`` (an object with a
     known op, in-range ids and an integer log position).
     """
-    parsed = messages.withColumn("_v", J.parse_json_object(F.col("value")))
-    v = F.col("_v")
-    op = J.json_string(v, "op")
+    v = J.parse_json_object(F.col("value"))
+    raw = messages.select(
+        "*", v.isNotNull().alias("_obj"),
+        *[J.field(v, path).alias("_" + name) for name, path in ENVELOPE_FIELDS.items()],
+    )
+    x = {name: F.col("_" + name) for name in ENVELOPE_FIELDS}
+    ints = {"before_id", "after_id", "source_ts_ms", "ts_ms", "seq"}
     envelope = F.struct(
-        v.isNotNull().alias("is_object"),
-        J.json_int(v, "before.id").alias("before_id"),
-        J.json_string(v, "before.message").alias("before_message"),
-        J.json_int(v, "after.id").alias("after_id"),
-        J.json_string(v, "after.message").alias("after_message"),
-        J.json_string(v, "source.schema").alias("source_schema"),
-        J.json_string(v, "source.table").alias("source_table"),
-        J.json_int(v, "source.ts_ms").alias("source_ts_ms"),
-        J.json_int(v, "ts_ms").alias("ts_ms"),
-        J.is_present(v, "ts_ms").alias("_ts_present"),
-        op.alias("op"),
-        J.json_int(v, "source.lsn").alias("seq"),
-        (_uint32_id_ok(v, "before.id") & _uint32_id_ok(v, "after.id")).alias("ids_ok"),
+        F.col("_obj").alias("is_object"),
+        *[(J.int_value(x[n]) if n in ints else J.string_value(x[n])).alias(n) for n in ENVELOPE_FIELDS],
+        J.present(x["ts_ms"]).alias("_ts_present"),
+        (_uint32_ok(x["before_id"]) & _uint32_ok(x["after_id"])).alias("ids_ok"),
     )
-    # All fields come from one parse. The one-row generator keeps later filters
-    # on these fields above it, so the optimizer cannot substitute the field
-    # expressions into a pushed-down filter and parse each value again per field.
-    decoded = parsed.select(*[F.col(c) for c in messages.columns], F.inline(F.array(envelope)))
+    # The record is parsed once and each field extracted once. The one-row
+    # generator keeps later filters on the decoded fields above it, so the
+    # optimizer cannot substitute field expressions into a pushed-down filter
+    # and parse each value again per field; it also keeps generated code small.
+    decoded = raw.select(*[F.col(c) for c in messages.columns], F.inline(F.array(envelope)))
     known_op = F.coalesce(F.col("op").isin(CHANGE_OPS), F.lit(False))
     return decoded.withColumn(
         "loadable", F.col("is_object") & known_op & F.col("ids_ok")
