@@ -17,27 +17,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.repeats import Runs, by_document, contents, covered, keyed, repeated_runs
-from feedworks.llm.rolling import word_spans
+from feedworks.llm.repeats import Runs, by_document, contents, covered, expand, keyed, repeated_runs, span_lists
+from feedworks.llm.rolling import RollingHash, word_spans
 from feedworks.session import stored
 
 
-def edges(rows: DataFrame, opened: DataFrame, width: int, gram: int) -> DataFrame:
+def edges(rows: DataFrame, opened: DataFrame, width: int) -> DataFrame:
     """Every edge of the paths in ``opened``: (``anchor``, ``edge``, ``at`` (id, doc, first word))."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = Runs(word_spans, width, gram)
+        hashes = RollingHash(12)
         for batch in batches:
-            for row in batch.to_pylist():
-                data, starts, ends = word_spans(row["text"] or b"")
-                prefix = runs.contents.prefix(data)
-                sizes = np.array([s["windows"] for s in row["spans"]])
-                offsets = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                at = np.repeat([s["first"] for s in row["spans"]], sizes) + offsets
-                hashes = runs.contents.spans(prefix, starts[at], ends[at + width - 1]).view(np.int64)
-                anchors = np.repeat([s["anchor"] for s in row["spans"]], sizes)
-                same = [pa.repeat(pa.scalar(row[c], batch.schema.field(c).type), len(at)) for c in ("id", "doc")]
-                columns = [pa.array(anchors), pa.array(hashes), *same, pa.array(at, pa.int32())]
+            texts, spans = batch.column("text"), span_lists(batch.column("spans"))
+            for key, doc, text, paths in zip(batch.column("id"), batch.column("doc"), texts, spans):
+                data, starts, ends = word_spans(text.as_py() or b"")
+                owner, step = expand(paths["windows"])
+                at = paths["first"][owner] + step
+                found = hashes.spans(hashes.prefix(data), starts[at], ends[at + width - 1]).view(np.int64)
+                columns = [pa.array(paths["anchor"][owner]), pa.array(found), *(pa.repeat(x, len(at)) for x in (key, doc))]
+                columns.append(pa.array(at, pa.int32()))
                 yield pa.RecordBatch.from_arrays(columns, names=["anchor", "edge", "id", "doc", "first"])
 
     kind = rows.schema["id"].dataType.simpleString()
@@ -55,7 +53,7 @@ def repeated_passages(rows: DataFrame, width: int, gram: int) -> DataFrame:
     whole = later.select("doc", F.col("first").alias("start"), (F.col("first") + F.col("windows") + width - 1).alias("end"))
 
     opened = paths.where("branches > 1").select("anchor", "source.*")
-    single = stored(edges(rows, opened, width, gram), "edges")
+    single = stored(edges(rows, opened, width), "edges")
     firsts = single.groupBy("anchor", "edge").agg(F.min("at").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     again = single.join(firsts, ["anchor", "edge"]).where(~F.col("at").eqNullSafe(F.col("original")))
     return whole.union(again.select("at.doc", "at.first", F.col("at.first") + width))
@@ -78,9 +76,9 @@ def drop_repeated_passages(
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts, gone = [], [], []
-            for text, found in zip(batch.column("text"), batch.column("spans")):
+            for text, found in zip(batch.column("text"), span_lists(batch.column("spans"))):
                 words = (text.as_py() or b"").split()
-                drop = covered(len(words), found.as_py())
+                drop = covered(len(words), found)
                 kept.append(b" ".join(w for w, d in zip(words, drop.tolist()) if not d))
                 counts.append(len(words))
                 gone.append(int(drop.sum()))

@@ -48,26 +48,28 @@ class Runs:
     """Cuts texts into runs and hashes their windows."""
 
     def __init__(self, units: Units, width: int, gram: int):
-        self.units, self.width, self.gram = units, width, gram
-        self.anchors, self.contents = RollingHash(11), RollingHash(12)
+        self.units, self.width, self.gram, self.hash = units, width, gram, RollingHash(11)
 
-    def runs(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """(anchor hash, content hash, first window, windows) of a text's runs, a segment at a time."""
+    def runs(self, text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+        """A text's runs, a segment at a time: hashes of anchor and content, then first window, windows and
+        how far after the first window's start the anchor lies."""
         data, starts, ends = self.units(text)
         for first in range(0, len(starts) - self.width + 1, SEGMENT):
             windows = min(SEGMENT, len(starts) - self.width + 1 - first)
             here = slice(first, first + windows + self.width - 1)
             begin, end = starts[here] - starts[first], ends[here] - starts[first]
             part = data[starts[first] : starts[first] + end[-1]]
-            grams = self.anchors.spans(self.anchors.prefix(part), begin[: len(begin) - self.gram + 1], end[self.gram - 1 :])
+            prefix = self.hash.prefix(part)
+            grams = self.hash.spans(prefix, begin[: len(begin) - self.gram + 1], end[self.gram - 1 :])
             # the hash's upper bits first, then the place: the leftmost of equal grams wins
             keys = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
             anchor = (sliding_min(keys, self.width - self.gram + 1) & PLACE).astype(np.int64)
             heads = np.flatnonzero(np.diff(anchor, prepend=-1))
             sizes = np.diff(heads, append=windows)
             last = heads + sizes - 1 + self.width - 1
-            contents = self.contents.spans(self.contents.prefix(part), begin[heads], end[last])
-            yield grams[anchor[heads]].view(np.int64), contents.view(np.int64), heads + first, sizes
+            contents = self.hash.spans(prefix, begin[heads], end[last])
+            anchor = anchor[heads]
+            yield grams[anchor].view(np.int64), contents.view(np.int64), heads + first, sizes, anchor - heads
 
 
 def document_key(id_col: str, text_col: str) -> Column:
@@ -82,21 +84,24 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def repeated_runs(rows: DataFrame, cutter: Callable[[], Runs]) -> DataFrame:
-    """(``anchor``, ``run``, ``id``, ``doc``, ``first``, ``windows``) of all runs whose anchor occurs again."""
+    """(``anchor``, ``run``, ``id``, ``doc``, ``first``, ``windows``, ``lead``) of all runs whose anchor occurs again."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = cutter()
         for batch in batches:
             for doc, key, text in zip(*(batch.column(i) for i in range(3))):
-                for anchor, content, first, windows in runs.runs(text.as_py() or b""):
-                    same = [pa.repeat(x, len(anchor)) for x in (key, doc)]
-                    columns = [pa.array(anchor), pa.array(content), *same, pa.array(first, pa.int32()), pa.array(windows, pa.int32())]
-                    yield pa.RecordBatch.from_arrays(columns, names=["anchor", "run", "id", "doc", "first", "windows"])
+                for found in runs.runs(text.as_py() or b""):
+                    hashes, places = map(pa.array, found[:2]), (pa.array(x, pa.int32()) for x in found[2:])
+                    same = (pa.repeat(x, len(found[0])) for x in (key, doc))
+                    yield pa.RecordBatch.from_arrays([*hashes, *same, *places], names=names)
 
+    names = ["anchor", "run", "id", "doc", "first", "windows", "lead"]
     kind = rows.schema["id"].dataType.simpleString()
-    runs = rows.mapInArrow(compute, f"anchor long, run long, id {kind}, doc long, first int, windows int")
+    schema = f"anchor long, run long, id {kind}, doc long, first int, windows int, lead int"
+    runs = stored(rows.mapInArrow(compute, schema), "runs")
     again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    return stored(runs.join(again, "anchor", "left_semi"), "repeated-runs")
+    # one row per anchor: the side to hash is even, whatever repeats
+    return stored(runs.join(again.hint("shuffle_hash"), "anchor", "left_semi"), "repeated-runs")
 
 
 def contents(runs: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def contents(runs: DataFrame) -> DataFrame:
 
     ``branches`` is the number of different contents around the same anchor.
     """
-    source = F.struct("id", "doc", "first", "windows")
+    source = F.struct("id", "doc", "first", "windows", "lead")
     distinct = runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(source).alias("source"))
     distinct = stored(distinct, "run-contents")
     branches = distinct.groupBy("anchor").agg(F.count("*").alias("branches"))
@@ -112,14 +117,30 @@ def contents(runs: DataFrame) -> DataFrame:
 
 
 def by_document(spans: DataFrame, *columns: str) -> DataFrame:
-    """(``doc``, ``spans``): the distinct spans of each document in one list, which its length bounds."""
-    return spans.groupBy("doc").agg(F.collect_set(F.struct(*columns)).alias("spans"))
+    """(``doc``, ``spans``): the distinct spans of each document in one list, which its length bounds.
+
+    Hinted as the side to hash in joins, so that texts on the other side are not sorted.
+    """
+    return spans.groupBy("doc").agg(F.collect_set(F.struct(*columns)).alias("spans")).hint("shuffle_hash")
+
+
+def span_lists(column: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+    """The spans of every row as one array per field; none for null."""
+    kind, values, ends = column.type.value_type, column.values, column.offsets.to_numpy()
+    fields = {kind.field(i).name: values.field(i).to_numpy(zero_copy_only=False) for i in range(kind.num_fields)}
+    for start, end in zip(ends[:-1], ends[1:]):
+        yield {name: values[start:end] for name, values in fields.items()}
+
+
+def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts[i]`` items of every ``i``: the ``i`` of each item and its number there."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
 
 
-def covered(length: int, spans: list[dict] | None) -> np.ndarray:
-    """Which of ``length`` units lie in a span (``start``, ``end``)."""
+def covered(length: int, spans: dict[str, np.ndarray]) -> np.ndarray:
+    """Which of ``length`` units lie in a span from ``start`` to ``end``."""
     steps = np.zeros(length + 1, dtype=np.int64)
-    if spans:
-        np.add.at(steps, [s["start"] for s in spans], 1)
-        np.add.at(steps, [s["end"] for s in spans], -1)
+    np.add.at(steps, spans["start"], 1)
+    np.add.at(steps, spans["end"], -1)
     return np.cumsum(steps[:-1]) > 0

@@ -17,7 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from feedworks.llm.repeats import Runs, by_document, byte_spans, contents, covered, document_key, keyed, repeated_runs
+from feedworks.llm.repeats import (
+    Runs,
+    by_document,
+    byte_spans,
+    contents,
+    covered,
+    document_key,
+    expand,
+    keyed,
+    repeated_runs,
+    span_lists,
+)
 from feedworks.llm.rolling import RollingHash
 from feedworks.session import stored
 
@@ -90,74 +101,73 @@ class SuffixOrder:
         return np.unique(np.concatenate([order[near], order[near + 1]]))
 
 
-def pieces(rows: DataFrame, opened: DataFrame, width: int, gram: int) -> DataFrame:
-    """The runs in ``opened`` cut into pieces: (``core``, ``piece``, ``doc``, ``start``, ``copies``).
+def pieces(rows: DataFrame, opened: DataFrame, width: int) -> DataFrame:
+    """The runs in ``opened`` cut into pieces: (``core``, ``piece``, ``doc``, ``start``, ``end``, ``copies``).
 
-    A piece holds the windows that start in the same ``PIECE`` places before the anchor.
+    A piece holds the windows that start in the same ``PIECE`` places before the
+    anchor. ``core`` hashes what all windows of those places share, ``piece`` its whole text.
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = Runs(byte_spans, width, gram)
+        hashes = RollingHash(12)
         for batch in batches:
-            for row in batch.to_pylist():
-                text, found = bytes(row["text"] or b""), []
-                for span in row["spans"]:
-                    first, last = span["first"], span["first"] + span["windows"] - 1
-                    part = np.frombuffer(text, dtype=np.uint8, count=width, offset=first)
-                    places = np.arange(width - gram + 1)
-                    grams = runs.anchors.spans(runs.anchors.prefix(part), places, places + gram).view(np.int64)
-                    anchor = first + int(np.flatnonzero(grams == span["anchor"])[0])
-                    for step in range((anchor - last) // PIECE, (anchor - first) // PIECE + 1):
-                        low, high = anchor - PIECE * step - PIECE + 1, anchor - PIECE * step
-                        core = text[high : low + width]
-                        start, end = max(low, first), min(high, last)
-                        found.append((core, text[start : end + width], start, span["copies"]))
-                cores, parts, starts, copies = zip(*found)
-                columns = [pa.array(c, t) for c, t in ((cores, pa.binary()), (parts, pa.binary()), (starts, pa.int32()), (copies, pa.int64()))]
-                columns.append(pa.repeat(row["doc"], len(found)))
-                yield pa.RecordBatch.from_arrays(columns, names=["core", "piece", "start", "copies", "doc"])
-
-    found = rows.join(by_document(opened, "anchor", "first", "windows", "copies"), "doc")
-    found = found.mapInArrow(compute, "core binary, piece binary, start int, copies long, doc long")
-    return found.select(F.xxhash64("core").alias("core"), "piece", "start", "copies", "doc")
-
-
-def sorted_repeats(distinct: DataFrame, width: int) -> DataFrame:
+            spans = span_lists(batch.column("spans"))
+            for doc, text, runs in zip(batch.column("doc"), batch.column("text"), spans):
+                first, lead = runs["first"].astype(np.int64), runs["lead"].astype(np.int64)
+                last = first + runs["windows"] - 1
+                nearest = (first + lead - last) // PIECE
+                owner, step = expand(lead // PIECE - nearest + 1)
+                high = (first + lead)[owner] - PIECE * (nearest[owner] + step)
+                low = high - PIECE + 1
+                start, end = np.maximum(low, first[owner]), np.minimum(high, last[owner]) + width
+                prefix = hashes.prefix(np.frombuffer(text.as_py(), dtype=np.uint8))
+                found = [hashes.spans(prefix, high, low + width).view(np.int64), hashes.spans(prefix, start, end).view(np.int64)]
+                columns = [*map(pa.array, found), pa.repeat(doc, len(owner)), pa.array(start, pa.int32()), pa.array(end, pa.int32())]
+                names = ["core", "piece", "doc", "start", "end", "copies"]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(runs["copies"][owner])], names=names)
+
+    found = rows.join(by_document(opened, "first", "windows", "lead", "copies"), "doc")
+    return found.mapInArrow(compute, "core long, piece long, doc long, start int, end int, copies long")
+
+
+def piece_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (``core``, ``copies``, ``doc``, ``start``, ``end``) with the ``text`` of each piece."""
+    found = rows.join(by_document(wanted, "core", "copies", "start", "end"), "doc")
+    each = found.select("doc", "text", F.explode("spans").alias("span")).select("doc", "text", "span.*")
+    return each.withColumn("text", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")))
+
+
+def sorted_repeats(texts: DataFrame, width: int) -> DataFrame:
     """(``doc``, ``start``, ``end``) of windows of single pieces that also lie in another piece of their core."""
 
-    def search(rows: list[dict]) -> pa.RecordBatch:
-        text = np.frombuffer(b"".join(r["piece"] for r in rows), dtype=np.uint8)
-        sizes = np.array([len(r["piece"]) for r in rows])
-        begins, counts = np.cumsum(sizes) - sizes, sizes - width + 1
-        owner = np.repeat(np.arange(len(rows)), counts)
-        suffixes = begins[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        cores = np.array([r["core"] for r in rows])
-        group = np.cumsum(np.diff(cores, prepend=cores[0]) != 0)[owner]
-        again = SuffixOrder(text, width, RollingHash(13)).repeated(suffixes, group)
-        owner = np.searchsorted(begins, again, side="right") - 1
-        single = np.array([r["copies"] == 1 for r in rows])[owner]
-        owner, again = owner[single], again[single]
-        start = np.array([r["source"]["start"] for r in rows])[owner] + again - begins[owner]
-        doc = np.array([r["source"]["doc"] for r in rows], dtype=np.int64)[owner]
-        columns = [pa.array(doc), pa.array(start, pa.int32()), pa.array(start + width, pa.int32())]
+    def search(rows: pa.Table) -> pa.RecordBatch:
+        core, copies, doc, begin = (rows[c].to_numpy() for c in ("core", "copies", "doc", "start"))
+        sizes = rows["end"].to_numpy() - begin
+        text = np.frombuffer(b"".join(rows["text"].to_pylist()), dtype=np.uint8)
+        offsets = np.cumsum(sizes) - sizes
+        owner, step = expand(sizes - width + 1)
+        group = np.cumsum(np.diff(core, prepend=core[0]) != 0)[owner]
+        again = SuffixOrder(text, width, RollingHash(13)).repeated(offsets[owner] + step, group)
+        owner = np.searchsorted(offsets, again, side="right") - 1
+        owner, again = owner[copies[owner] == 1], again[copies[owner] == 1]
+        start = begin[owner] + again - offsets[owner]
+        columns = [pa.array(doc[owner]), pa.array(start, pa.int32()), pa.array(start + width, pa.int32())]
         return pa.RecordBatch.from_arrays(columns, names=["doc", "start", "end"])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[dict] = []  # the last core's pieces may go on in the next batch
+        waiting = None  # the last core's pieces may go on in the next batch
         for batch in batches:
-            rows = waiting + batch.to_pylist()
-            cut = len(rows)
-            while cut and rows[cut - 1]["core"] == rows[-1]["core"]:
-                cut -= 1
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([waiting, rows]) if waiting else rows
+            core = rows["core"].to_numpy()
+            cut = int(np.searchsorted(core, core[-1])) if len(core) else 0
             if cut:
-                yield search(rows[:cut])
-            waiting = rows[cut:]
+                yield search(rows.slice(0, cut))
+            waiting = rows.slice(cut)
         if waiting:
             yield search(waiting)
 
-    cores = distinct.groupBy("core").agg(F.count("*").alias("others")).where("others > 1").select("core")
-    rows = distinct.join(cores, "core", "left_semi").repartition("core").sortWithinPartitions("core")
-    return rows.mapInArrow(compute, "doc long, start int, end int")
+    return texts.repartition("core").sortWithinPartitions("core").mapInArrow(compute, "doc long, start int, end int")
 
 
 def repeated_strings(rows: DataFrame, width: int, gram: int) -> DataFrame:
@@ -168,13 +178,17 @@ def repeated_strings(rows: DataFrame, width: int, gram: int) -> DataFrame:
     end = (F.col("first") + F.col("windows") + width - 1).alias("end")
     whole = runs.join(copied, ["anchor", "run"], "left_semi").select("doc", F.col("first").alias("start"), end)
 
-    opened = found.where("branches > 1").select("anchor", "copies", "source.*")
-    cut = stored(pieces(rows, opened, width, gram), "pieces")
-    source = F.min(F.struct("doc", "start")).alias("source")
+    opened = found.where("branches > 1").select("copies", "source.*")
+    cut = stored(pieces(rows, opened, width), "pieces")
+    source = F.min(F.struct("doc", "start", "end")).alias("source")
     distinct = stored(cut.groupBy("core", "piece").agg(F.sum("copies").alias("copies"), source), "distinct-pieces")
-    alike = cut.join(distinct.where("copies > 1").select("core", "piece"), ["core", "piece"], "left_semi")
-    alike = alike.select("doc", "start", (F.col("start") + F.length("piece")).alias("end"))
-    return whole.union(alike).union(sorted_repeats(distinct, width))
+    copied = distinct.where("copies > 1").select("core", "piece")
+    alike = cut.join(copied, ["core", "piece"], "left_semi").select("doc", "start", "end")
+
+    cores = distinct.groupBy("core").agg(F.count("*").alias("pieces")).where("pieces > 1").select("core")
+    wanted = distinct.join(cores, "core", "left_semi").select("core", "copies", "source.*")
+    texts = stored(piece_texts(rows, wanted), "piece-texts")
+    return whole.union(alike).union(sorted_repeats(texts, width))
 
 
 def cut_repeated_strings(
@@ -194,15 +208,15 @@ def cut_repeated_strings(
     empty, null ids are ids, and equal rows are copies of each other.
     """
     spans = stored(repeated_strings(keyed(docs, id_col, text_col), width, gram), "strings")
-    spans = by_document(spans, "start", "end").toDF("__doc", "__spans")
+    spans = by_document(spans, "start", "end").withColumnsRenamed({"doc": "__doc", "spans": "__spans"})
     cut = pa.struct([("kept", pa.binary()), *((n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans"))])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text, repeats in zip(batch.column(text_col), batch.column("__spans")):
+            for text, repeats in zip(batch.column(text_col), span_lists(batch.column("__spans"))):
                 data = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
-                drop = covered(len(data), repeats.as_py())
+                drop = covered(len(data), repeats)
                 kept = data[~drop].tobytes()
                 kept = kept.decode(errors="ignore").encode() if whole_characters else kept
                 runs = int((np.diff(drop, prepend=False) & drop).sum())
