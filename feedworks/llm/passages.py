@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.repeats import Runs, by_document, contents, covered, expand, keyed, repeated_runs, span_lists
+from feedworks.llm.repeats import Runs, by_document, covered, expand, keyed, repeated_runs, shared, span_lists
 from feedworks.llm.rolling import RollingHash, word_spans
 from feedworks.session import stored
 
@@ -47,15 +47,18 @@ def edges(rows: DataFrame, opened: DataFrame, width: int) -> DataFrame:
 def repeated_passages(rows: DataFrame, width: int, gram: int) -> DataFrame:
     """(``doc``, ``start``, ``end``) in words of spans whose windows all occurred before."""
     runs = repeated_runs(rows, lambda: Runs(word_spans, width, gram))
-    paths = contents(runs)
+    source = F.struct("id", "doc", "first", "windows")
+    paths = runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(source).alias("source"))
+    paths = stored(paths, "paths")
     copied = paths.where("copies > 1").select("anchor", "run", F.col("source").alias("original"))
-    later = runs.join(copied, ["anchor", "run"]).where(~F.struct("id", "doc", "first").eqNullSafe(F.struct("original.id", "original.doc", "original.first")))
+    later = runs.join(copied.hint("shuffle_hash"), ["anchor", "run"]).where(~F.struct("id", "doc", "first").eqNullSafe(F.struct("original.id", "original.doc", "original.first")))
     whole = later.select("doc", F.col("first").alias("start"), (F.col("first") + F.col("windows") + width - 1).alias("end"))
 
-    opened = paths.where("branches > 1").select("anchor", "source.*")
+    opened = shared(paths, "anchor").select("anchor", "source.*")
     single = stored(edges(rows, opened, width), "edges")
-    firsts = single.groupBy("anchor", "edge").agg(F.min("at").alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    again = single.join(firsts, ["anchor", "edge"]).where(~F.col("at").eqNullSafe(F.col("original")))
+    firsts = single.groupBy("anchor", "edge").agg(F.min("at").alias("original"), F.count("*").alias("copies"))
+    firsts = stored(firsts.where("copies > 1").drop("copies"), "first-edges")
+    again = single.join(firsts.hint("shuffle_hash"), ["anchor", "edge"]).where(~F.col("at").eqNullSafe(F.col("original")))
     return whole.union(again.select("at.doc", "at.first", F.col("at.first") + width))
 
 

@@ -98,22 +98,17 @@ def repeated_runs(rows: DataFrame, cutter: Callable[[], Runs]) -> DataFrame:
     names = ["anchor", "run", "id", "doc", "first", "windows", "lead"]
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"anchor long, run long, id {kind}, doc long, first int, windows int, lead int"
-    runs = stored(rows.mapInArrow(compute, schema), "runs")
-    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    # one row per anchor: the side to hash is even, whatever repeats
-    return stored(runs.join(again.hint("shuffle_hash"), "anchor", "left_semi"), "repeated-runs")
+    return stored(shared(stored(rows.mapInArrow(compute, schema), "runs"), "anchor"), "repeated-runs")
 
 
-def contents(runs: DataFrame) -> DataFrame:
-    """One row per distinct content: ``anchor``, ``run``, ``copies``, ``source`` (its first occurrence), ``branches``.
+def shared(rows: DataFrame, key: str) -> DataFrame:
+    """Those of ``rows`` whose ``key`` occurs in more than one row.
 
-    ``branches`` is the number of different contents around the same anchor.
+    The keys are written first: a join of two plain shuffles is one whose hot keys
+    Spark can split. Each key has one row on the hashed side, which stays even.
     """
-    source = F.struct("id", "doc", "first", "windows", "lead")
-    distinct = runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(source).alias("source"))
-    distinct = stored(distinct, "run-contents")
-    branches = distinct.groupBy("anchor").agg(F.count("*").alias("branches"))
-    return distinct.join(branches, "anchor")
+    keys = stored(rows.groupBy(key).count().where("count > 1").select(key), f"shared-{key}")
+    return rows.join(keys.hint("shuffle_hash"), key, "left_semi")
 
 
 def by_document(spans: DataFrame, *columns: str) -> DataFrame:

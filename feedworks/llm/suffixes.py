@@ -21,19 +21,19 @@ from feedworks.llm.repeats import (
     Runs,
     by_document,
     byte_spans,
-    contents,
     covered,
     document_key,
     expand,
     keyed,
     repeated_runs,
+    shared,
     span_lists,
 )
 from feedworks.llm.rolling import RollingHash
 from feedworks.session import stored
 
 #: Windows in a piece: more make fewer and larger pieces, fewer make cores that differ sooner.
-PIECE = 8
+PIECE = 16
 
 
 class SuffixOrder:
@@ -170,23 +170,26 @@ def sorted_repeats(texts: DataFrame, width: int) -> DataFrame:
     return texts.repartition("core").sortWithinPartitions("core").mapInArrow(compute, "doc long, start int, end int")
 
 
+def copied(rows: DataFrame, counted: DataFrame, key: list[str]) -> DataFrame:
+    """Those of ``rows`` that ``counted`` found more than one copy of."""
+    return rows.join(counted.where("copies > 1").select(*key).hint("shuffle_hash"), key, "left_semi")
+
+
 def repeated_strings(rows: DataFrame, width: int, gram: int) -> DataFrame:
     """(``doc``, ``start``, ``end``) in bytes of spans whose windows all occur elsewhere too."""
     runs = repeated_runs(rows, lambda: Runs(byte_spans, width, gram))
-    found = contents(runs)
-    copied = found.where("copies > 1").select("anchor", "run")
-    end = (F.col("first") + F.col("windows") + width - 1).alias("end")
-    whole = runs.join(copied, ["anchor", "run"], "left_semi").select("doc", F.col("first").alias("start"), end)
-
-    opened = found.where("branches > 1").select("copies", "source.*")
-    cut = stored(pieces(rows, opened, width), "pieces")
-    source = F.min(F.struct("doc", "start", "end")).alias("source")
-    distinct = stored(cut.groupBy("core", "piece").agg(F.sum("copies").alias("copies"), source), "distinct-pieces")
-    copied = distinct.where("copies > 1").select("core", "piece")
-    alike = cut.join(copied, ["core", "piece"], "left_semi").select("doc", "start", "end")
-
-    cores = distinct.groupBy("core").agg(F.count("*").alias("pieces")).where("pieces > 1").select("core")
-    wanted = distinct.join(cores, "core", "left_semi").select("core", "copies", "source.*")
+    # any occurrence can stand for its copies, as all of them go
+    sources = [F.first(c).alias(c) for c in ("doc", "first", "windows", "lead")]
+    contents = stored(runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), *sources), "run-contents")
+    whole = copied(runs, contents, ["anchor", "run"])
+    whole = whole.select("doc", F.col("first").alias("start"), (F.col("first") + F.col("windows") + width - 1).alias("end"))
+
+    cut = stored(pieces(rows, shared(contents, "anchor"), width), "pieces")
+    sources = [F.first(c).alias(c) for c in ("doc", "start", "end")]
+    distinct = stored(cut.groupBy("core", "piece").agg(F.sum("copies").alias("copies"), *sources), "distinct-pieces")
+    alike = copied(cut, distinct, ["core", "piece"]).select("doc", "start", "end")
+
+    wanted = shared(distinct, "core").select("core", "copies", "doc", "start", "end")
     texts = stored(piece_texts(rows, wanted), "piece-texts")
     return whole.union(alike).union(sorted_repeats(texts, width))
 
