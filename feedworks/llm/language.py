@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,9 +18,11 @@ from feedworks.session import stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Longer words are cut into parts of so many bytes, and pieces are no longer than so many.
-WORD_BYTES, PIECE_BYTES = 24, 10
+WORD_BYTES, PIECE_BYTES = 24, 7
 #: Characters of text, and words remembered, at a time.
-TEXT_BLOCK, MEMORY = 1 << 20, 1 << 19
+TEXT_BLOCK, MEMORY = 1 << 21, 1 << 19
+#: Words in a lattice at a time.
+BATCH = 1 << 13
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -134,16 +136,17 @@ def fit_languages(
     words, owner = parts(list(counts))
     if not words:
         return LanguageModel(pieces)
-    times = np.array(list(counts.values()))[owner]
+    order = np.argsort([len(w) for w in words], kind="stable")
+    words, times = [words[i] for i in order], np.array(list(counts.values()))[owner[order]]
     lattice = Lattice(pieces)
     odds = np.append(np.full((len(pieces), len(languages)), 1 / len(pieces)), np.zeros((1, len(languages))), axis=0)
     for _ in range(rounds):
         expected = np.zeros_like(odds)
-        for i in range(0, len(words), 1 << 14):
-            lengths, found = lattice.find(words[i : i + (1 << 14)])
+        for i in range(0, len(words), BATCH):
+            lengths, found = lattice.find(words[i : i + BATCH])
             ahead, behind = lattice.forward(found, odds), lattice.backward(lengths, found, odds)
-            scale = times[i : i + (1 << 14)] / np.maximum(behind[:, 0], 1e-300)
-            for size in range(1, PIECE_BYTES + 1):
+            scale = times[i : i + BATCH] / np.maximum(behind[:, 0], 1e-300)
+            for size in range(1, min(PIECE_BYTES + 1, found.shape[1])):
                 at = found[:, : found.shape[1] - size, size]
                 flow = ahead[:, : at.shape[1]] * odds[at] * behind[:, size:] * scale[:, None]
                 for column in range(len(languages)):
@@ -170,13 +173,15 @@ class Scores(dict):
     def rows(self, words: list[str]) -> np.ndarray:
         """The table rows of ``words``."""
         places = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
-        for i in range(0, len(self.fresh), 1 << 14):
-            cuts, owner = parts(self.fresh[i : i + (1 << 14)])
+        known, fresh = len(self.table), np.array(self.fresh, dtype=object)
+        self.table = np.append(self.table, np.zeros((len(fresh), self.table.shape[1])), axis=0)
+        # words of like length share a batch, so that short ones don't wait for long ones
+        order = np.argsort([len(w) for w in self.fresh], kind="stable")
+        for batch in np.array_split(order, len(order) // BATCH + 1):
+            cuts, owner = parts(fresh[batch].tolist())
             lengths, found = self.lattice.find(cuts)
             total = self.lattice.forward(found, self.model.odds)[np.arange(len(cuts)), lengths]
-            logs = np.zeros((owner[-1] + 1, total.shape[1]))
-            np.add.at(logs, owner, np.log(np.maximum(total, 1e-300)))
-            self.table = np.append(self.table, logs, axis=0)
+            np.add.at(self.table, known + batch[owner], np.log(np.maximum(total, 1e-300)))
         self.fresh = []
         found = self.table[places]
         if len(self) > MEMORY:
@@ -184,6 +189,33 @@ class Scores(dict):
             self.table = self.table[:0]
         return found
 
+    def totals(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of every text in each language, and its number of words; texts are scored together."""
+        total, counts = np.zeros((len(texts), len(self.model.languages))), np.zeros(len(texts), dtype=np.int64)
+        words: list[str] = []
+        owners: list[tuple[int, int]] = []
+
+        def flush() -> None:
+            owner = np.repeat(*np.array(owners, dtype=np.int64).reshape(-1, 2).T)
+            for column, logs in enumerate(self.rows(words).T):
+                total[:, column] += np.bincount(owner, logs, len(texts))
+            counts[:] += np.bincount(owner, minlength=len(texts))
+            words.clear()
+            owners.clear()
+
+        size = 0
+        for i, text in enumerate(texts):
+            for start in range(0, len(text or ""), TEXT_BLOCK):
+                found = LETTERS.findall(text[start : start + TEXT_BLOCK].lower())
+                words.extend(found)
+                owners.append((i, len(found)))
+                size += min(len(text) - start, TEXT_BLOCK)
+                if size >= TEXT_BLOCK:
+                    flush()
+                    size = 0
+        flush()
+        return total, counts
+
 
 def detect_language(model: LanguageModel, text: Column, unknown: str = "und") -> Column:
     """Struct (``lang_pred``, ``score``) of a whole text: its likeliest language and that one's probability.
@@ -196,15 +228,13 @@ def detect_language(model: LanguageModel, text: Column, unknown: str = "und") ->
     def detect(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = Scores(model)
         for texts in batches:
-            found = []
-            for text in texts:
-                total = np.zeros(len(model.languages))
-                text, seen = text or "", False
-                for start in range(0, len(text) if model.languages else 0, TEXT_BLOCK):
-                    if words := LETTERS.findall(text[start : start + TEXT_BLOCK].lower()):
-                        total, seen = total + scores.rows(words).sum(axis=0), True
-                best = int(total.argmax()) if seen else -1
-                found.append((model.languages[best], 1 / np.exp(total - total[best]).sum()) if seen else (unknown, 0.0))
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+            if not model.languages:
+                yield pd.DataFrame({"lang_pred": [unknown] * len(texts), "score": 0.0})
+                continue
+            total, counts = scores.totals(texts.tolist())
+            best = total.argmax(axis=1)
+            score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+            names = np.where(counts > 0, np.array(model.languages, dtype=object)[best], unknown)
+            yield pd.DataFrame({"lang_pred": names, "score": np.where(counts > 0, score, 0.0)})
 
     return detect(text)
