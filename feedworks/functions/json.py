@@ -21,9 +21,12 @@ def parse_json_object(value: Column) -> Column:
     """The value parsed as a variant when it is a JSON object, else null.
 
     Invalid, truncated or empty text, the literal ``null``, arrays, numbers and
-    strings all give null.
+    strings all give null, and so does an object with anything but white space after
+    it: the text is parsed as the only element of an array, which allows neither.
     """
-    return F.when(value.rlike(r"^\s*\{"), F.try_parse_json(value))
+    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = F.variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(value.rlike(r"^\s*\{") & alone, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def field(v: Column, name: str) -> Column:

@@ -28,7 +28,7 @@ def instructions() -> str:
         ("language", "the upper-case two- or three-letter code of the post's language, or UNKNOWN"),
         ("sarcasm", " | ".join(SARCASM_LABELS)),
         ("category", " | ".join(CATEGORY_LABELS)),
-        ("appropriateness", "INAPPROPRIATE if the post uses offensive, rude or sexual language, else APPROPRIATE"),
+        ("appropriateness", "APPROPRIATE if a newspaper could print the post as it stands, INAPPROPRIATE if not"),
     ]
     lines = [
         "Label the social media post between the two fence lines on five facets.",
@@ -37,8 +37,8 @@ def instructions() -> str:
     lines += [f"{i}. {name}: {vocab}" for i, (name, vocab) in enumerate(facets, 1)]
     lines += [
         "Write labels in upper case and add no spaces around the separators.",
-        f"Example: a post cheering a team's win -> POSITIVE;EN;NO SARCASM;SPORTS;{APPROPRIATENESS_LABELS[0]}",
-        f"Example: a post angry about a new law -> NEGATIVE;EN;NO SARCASM;POLITICS;{APPROPRIATENESS_LABELS[0]}",
+        f"Example: \"Der Zug kommt heute um neun.\" -> NEUTRAL;DE;NO SARCASM;TRAVEL;{APPROPRIATENESS_LABELS[0]}",
+        f"Example: \"Great, the update deleted my files again.\" -> NEGATIVE;EN;HAS SARCASM;TECHNOLOGY;{APPROPRIATENESS_LABELS[0]}",
     ]
     return "\n".join(lines)
 

@@ -86,6 +86,7 @@ def enrich_posts(
     model: str = DEFAULT_MODEL,
     on_error: str = "fail",
     concurrency: int = 4,
+    tasks: int = 32,
 ) -> DataFrame:
     """Distinct post records with text, enriched: (partition, offset, m_id, value, sentiment).
 
@@ -95,7 +96,8 @@ def enrich_posts(
     """
     kept = with_text_field(distinct_positions(records))
     kept = kept.withColumn("m_id", J.json_int(J.parse_json_object(F.col("value")), "m_id"))
-    reqs = model_requests(kept.select(*POSITION, "m_id", "value", "mastodon_text"), model)
+    # calls are slow and rows small: tasks are set by number, not by bytes
+    reqs = model_requests(kept.select(*POSITION, "m_id", "value", "mastodon_text"), model).repartition(tasks)
     replies = call_model(reqs, backend, keep=("partition", "offset", "m_id", "value"), on_error=on_error,
                          concurrency=concurrency)
     return enrich_records(replies).select(*POSITION, "m_id", "value", F.col("sentiment_answer").alias("sentiment"))

@@ -105,20 +105,16 @@ def latency_quantiles(replies: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def distinct_posters(statuses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per feed and UTC day: exact distinct statuses and estimated distinct accounts.
+def distinct_posters(statuses: DataFrame) -> DataFrame:
+    """Per feed and UTC day: distinct statuses and distinct accounts, both exact.
 
-    Repeated deliveries are removed by id first, a shuffle balanced on the id;
-    the account estimate is a HyperLogLog++ sketch with relative standard
-    deviation ``rsd``.
+    Repeated deliveries are removed by id first, then statuses are counted per
+    account, so neither a busy feed nor a busy account is gathered in one task.
     """
-    return (
-        statuses.dropDuplicates(["id"])
-        .groupBy("feed", utc_date(F.col("created_at")).alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("statuses"),
-            F.approx_count_distinct(F.col("account.acct"), rsd).cast("double").alias("accounts"),
-        )
+    day = utc_date(F.col("created_at")).alias("day")
+    each = statuses.dropDuplicates(["id"]).groupBy("feed", day, F.col("account.acct").alias("acct")).count()
+    return each.groupBy("feed", "day").agg(
+        F.sum("count").alias("statuses"), F.count("acct").cast("double").alias("accounts")
     )
 
 

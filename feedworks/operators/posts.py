@@ -63,7 +63,7 @@ def post_records(statuses: DataFrame, feeds: DataFrame, clock: Column | None = N
     joined = texted.join(feeds.select("feed", "base_url"), "feed", "left")
     text = F.col("mastodon_text")
     fields = {
-        "m_id": F.col("id").cast("bigint"),
+        "m_id": F.col("id").try_cast("bigint"),
         "created_at": ingest_timestamp(clock),
         "app": app_name(F.col("application")),
         "url": F.col("url"),

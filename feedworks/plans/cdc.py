@@ -76,7 +76,8 @@ def cdc_log_sink(spark: SparkSession, root: str) -> DataFrame:
     """Load the change topic into the append-only change log; rejects kept apart."""
     out = work_dir(spark, "change-log")
     messages = _messages(spark, root)
-    append_table(cdc.change_log(messages), out + "/log", partition_by=["source_table"])
+    log = cdc.change_log(messages).withColumn("log_part", F.col("source_table"))
+    append_table(log, out + "/log", partition_by=["log_part"])
     append_table(cdc.change_log_rejects(messages), out + "/rejected")
     return spark.read.parquet(out + "/log").select(*cdc.CHANGE_LOG_SELECT)
 
@@ -96,7 +97,7 @@ def cdc_replicate(spark: SparkSession, root: str) -> DataFrame:
     source table is then the collapse of those winners, deletes applied.
     """
     out = work_dir(spark, "replicate")
-    topic = stream(spark, root, "cdc_messages", pathGlobFilter="cdc_messages.parquet")
+    topic = stream(spark, root, "cdc_messages")
     jobs.replicate_stream(topic, out, DEMO_TABLES)
     return jobs.write_replica_tables(spark, out)
 

@@ -118,16 +118,15 @@ def json_encode(spark: SparkSession, root: str) -> DataFrame:
 def post_ingest(spark: SparkSession, root: str, quiet: bool = True) -> DataFrame:
     """The listener job: every status row flattened and published as JSON to the post topic.
 
-    A repeated delivery is published again. Unless ``quiet``, a preview line
-    per post is printed by the driver for a bounded sample only, as a console
-    sink would show it. Returns the topic read back, parsed.
+    A repeated delivery is published again. Unless ``quiet``, a preview line is
+    printed for every post, a partition at a time. Returns the topic read back, parsed.
     """
     out = work_dir(spark, "post-topic")
     flat = posts.post_records(_statuses(spark, root), load(spark, root, "feeds"), F.col("received_at"))
     if not quiet:
-        flat.select(T.preview_line(F.col("username"), F.col("language"), F.col("mastodon_text")).alias("line")).show(
-            20, truncate=False
-        )
+        lines = flat.select(T.preview_line(F.col("username"), F.col("language"), F.col("mastodon_text")).alias("line"))
+        for row in lines.toLocalIterator():
+            print(row["line"])
     topics.write_topic(flat.select(posts.post_json(flat).alias("value")), out, POST_TOPIC)
     published = topics.read_topic(spark, out, POST_TOPIC)
     v = F.col("_v")
@@ -196,7 +195,7 @@ def sentiment_sink(spark: SparkSession, root: str) -> DataFrame:
 
 def model_view(spark: SparkSession, root: str, name: str = "sentiment_results_v") -> DataFrame:
     """The results table published as a named, unstored view; returns a query of the view."""
-    topics.publish_view(_results(spark, root), name)
+    topics.publish_view(spark, topics_location(root, "sentiment_results"), name)
     return spark.sql(f"SELECT * FROM `{name}`")
 
 
@@ -218,7 +217,7 @@ def llm_generate(
     decoded = enrich.decode_posts(enrich.distinct_positions(_post_messages(spark, root)))
     kept = enrich.drop_empty_text(decoded).select("partition", "offset", "m_id", "mastodon_text")
     reqs = enrich.model_requests(kept)
-    replies = call_model(reqs, backend or OfflineBackend(), on_error=on_error)
+    replies = call_model(reqs.repartition(32), backend or OfflineBackend(), on_error=on_error)
     replies.write.parquet(out)
     return spark.read.parquet(out)
 

@@ -39,5 +39,7 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, root: str, name: str, **options: str) -> DataFrame:
-    """A table folder read as a stream of its files, with the declared schema."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(root)
+    """A table, one file or a folder of them, read as a stream of its files, with the declared schema."""
+    # a stream takes a single file only by a pattern, and this one matches nothing else
+    pattern = table_path(root, name)[:-1] + "[t]"
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

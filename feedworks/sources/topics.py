@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,7 @@ def write_topic(
 
     With Kafka the broker assigns partitions and offsets. A file topic plays
     the broker's part: each write task is one partition and numbers its
-    records in order.
+    records in order, after all offsets that the topic already holds.
     """
     records = topic_records(values, topic, key)
     if transport == "kafka":
@@ -86,10 +87,14 @@ def write_topic(
         return
     if partitions:
         records = records.repartition(partitions)
+    try:
+        last = records.sparkSession.read.parquet(location).agg(F.max("offset")).first()[0]
+    except AnalysisException:  # the topic is new
+        last = None
     stamped = records.select(
         "topic",
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + (0 if last is None else last + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         "key", "value",
     )
@@ -112,7 +117,10 @@ def append_table(df: DataFrame, location: str, partition_by: Sequence[str] = (),
     writer.parquet(location)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as a named, unstored view so SQL can query it; returns the view."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_view(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Register the Parquet table at ``location`` as a named, unstored view; returns the view.
+
+    The view holds the query, not a list of files: each use sees later appends.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM parquet.`{location}`")
+    return spark.table(name)

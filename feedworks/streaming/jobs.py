@@ -63,6 +63,16 @@ def run_stream(writer, available_now: bool = True) -> StreamingQuery:
 # ---- change data capture --------------------------------------------------------
 
 
+def write_log(log: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch of the change log in a folder per source table.
+
+    The folders are named by a copy of the table's name, which itself stays in the files:
+    names read back from folders would turn into numbers or nulls.
+    """
+    named = log.withColumn("log_part", F.col("source_table"))
+    named.write.mode("overwrite").partitionBy("log_part").parquet(batch_path(root, batch_id))
+
+
 def change_log_stream(messages: DataFrame, log_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append every loadable change record to the change log, partitioned by source table.
 
@@ -74,7 +84,7 @@ def change_log_stream(messages: DataFrame, log_root: str, checkpoint: str, avail
     """
 
     def push(batch: DataFrame, batch_id: int) -> None:
-        change_log(batch).write.mode("overwrite").partitionBy("source_table").parquet(batch_path(log_root, batch_id))
+        write_log(change_log(batch), log_root, batch_id)
 
     writer = messages.writeStream.foreachBatch(push).option("checkpointLocation", checkpoint)
     return run_stream(writer, available_now)
@@ -90,6 +100,11 @@ def read_change_log(spark, log_root: str) -> DataFrame:
     return spark.read.parquet(log_root).select(*CHANGE_LOG_SELECT).dropDuplicates(["partition", "offset"])
 
 
+def read_positions(spark, root: str) -> DataFrame:
+    """A per-batch table with one row per topic position, whichever batches a record was delivered in."""
+    return spark.read.parquet(root).drop("batch_id").dropDuplicates(["partition", "offset"])
+
+
 def fanout_stream(
     messages: DataFrame,
     log_root: str,
@@ -103,12 +118,13 @@ def fanout_stream(
     The log batch is written first, then each view's target; each write
     replaces its own ``batch_id`` folder, so a batch retried after a failure
     between two target writes converges to the same output. ``fail_hook`` is
-    called before each target write and may raise to simulate a crash.
+    called before each target write and may raise to simulate a crash. Read the
+    targets with ``read_positions``.
     """
 
     def push(batch: DataFrame, batch_id: int) -> None:
-        log = change_log(batch)
-        write_batch(log, log_root, batch_id)
+        changes = decode_changes(distinct_records(drop_tombstones(batch))).filter("usable")
+        write_batch(changes.select(*CHANGE_LOG_SELECT), log_root, batch_id)
         stored = batch.sparkSession.read.parquet(batch_path(log_root, batch_id))
         for table, root in view_roots.items():
             if fail_hook:
@@ -197,9 +213,7 @@ def replicate_stream(
         batch = batch.persist()
         try:
             write_batch(change_log_rejects(batch), os.path.join(root, "quarantine"), batch_id)
-            change_log(batch).write.mode("overwrite").partitionBy("source_table").parquet(
-                batch_path(os.path.join(root, "log"), batch_id)
-            )
+            write_log(change_log(batch), os.path.join(root, "log"), batch_id)
             write_batch(_batch_winners(batch, tables), os.path.join(root, "upserts"), batch_id)
         finally:
             batch.unpersist()
@@ -227,7 +241,8 @@ def results_stream(records: DataFrame, results_root: str, checkpoint: str, avail
     """Append loadable post records to the results table, one folder per micro-batch.
 
     No deduplication of posts: a post published twice at two offsets is
-    stored twice, as the results table is append-only.
+    stored twice, as the results table is append-only. ``read_positions`` removes
+    what was delivered again at the same offset in a later batch.
     """
 
     def push(batch: DataFrame, batch_id: int) -> None:
@@ -238,6 +253,16 @@ def results_stream(records: DataFrame, results_root: str, checkpoint: str, avail
     return run_stream(writer, available_now)
 
 
+def unanswered(batch: DataFrame, answers_root: str, batch_id: int) -> DataFrame:
+    """The records of ``batch`` that no earlier batch stored an answer for."""
+    if batch_id == 0:
+        return batch
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    answers = batch.sparkSession.read.schema("partition int, offset long, batch_id long").parquet(answers_root)
+    earlier = answers.where((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
+    return batch.join(earlier.select("partition", "offset"), ["partition", "offset"], "left_anti").select(*batch.columns)
+
+
 def enrich_stream(
     records: DataFrame,
     backend: Backend,
@@ -249,15 +274,16 @@ def enrich_stream(
     """Enrich each batch of post records, store the answers, then append results.
 
     The batch's enriched records are written first; the results rows are
-    derived from that stored copy, so a post is sent to the model once per
-    successful batch and both writes are replaced on retry.
+    derived from that stored copy, and both writes are replaced on retry. Records
+    that an earlier batch answered are not sent again; only answers in the batch's
+    own range of offsets are looked at for that.
     """
 
     def push(batch: DataFrame, batch_id: int) -> None:
-        enriched = enrich_posts(batch, backend)
+        enriched = enrich_posts(unanswered(batch, answers_root, batch_id), backend)
         write_batch(enriched, answers_root, batch_id)
         stored = batch.sparkSession.read.parquet(batch_path(answers_root, batch_id))
-        rows = result_rows(stored.select("partition", "offset", "value")).filter("loaded")
+        rows = result_rows(stored.select("partition", "offset", "value"))
         write_batch(rows.select("partition", "offset", *RESULT_COLUMNS), results_root, batch_id)
 
     writer = records.writeStream.foreachBatch(push).option("checkpointLocation", checkpoint)
@@ -269,46 +295,38 @@ def watermarked(statuses: DataFrame, time_col: str = "created_at", delay: str =
     return statuses.withWatermark(time_col, delay)
 
 
-def dedup_within_watermark(statuses: DataFrame, delay: str, time_col: str = "received_at") -> DataFrame:
-    """Drop repeated deliveries of a status id that arrive within ``delay`` of each other.
+def status_stream(statuses: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store each batch's distinct statuses, narrow; ``read_statuses_once`` removes repeats across batches.
 
-    Repeated deliveries are identical, so they share the listener timestamp;
-    state per id is dropped once the watermark passes it.
+    No watermark decides what counts as late: a first delivery is kept however
+    late it comes and in whatever order files are read, and the stream holds no state.
     """
-    return statuses.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["id"])
 
+    def push(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            "id", "feed", "created_at", "received_at",
+            is_local(F.col("account")).alias("local"), F.col("account.bot").alias("bot"),
+        )
+        write_batch(rows.dropDuplicates(["id"]), root, batch_id)
 
-def hourly_counts_stream(
-    statuses: DataFrame, counts_root: str, checkpoint: str, dedup_delay: str = "1 hour", available_now: bool = True
-) -> StreamingQuery:
-    """Per-batch partial counts of statuses per feed and UTC hour of ``created_at``.
+    writer = statuses.writeStream.foreachBatch(push).option("checkpointLocation", checkpoint)
+    return run_stream(writer, available_now)
 
-    Late rows are counted: the only state is the id deduplication keyed on
-    arrival time, and hourly counts are summed on read, so no window is ever
-    closed against rows that come hours late.
-    """
-    deduped = dedup_within_watermark(statuses, dedup_delay)
 
-    def push(batch: DataFrame, batch_id: int) -> None:
-        w = F.window("created_at", "1 hour")
-        counts = batch.groupBy("feed", w.alias("w")).agg(
-            F.count(F.lit(1)).alias("statuses"),
-            F.count(F.when(is_local(F.col("account")), 1)).alias("local_statuses"),
-            F.count(F.when(F.col("account.bot"), 1)).alias("bots"),
-        ).select("feed", F.col("w.start").alias("window_start"), "statuses", "local_statuses", "bots")
-        write_batch(counts, counts_root, batch_id)
-
-    writer = deduped.writeStream.foreachBatch(push).option("checkpointLocation", checkpoint)
-    return run_stream(writer, available_now)
+def read_statuses_once(spark, root: str) -> DataFrame:
+    """The statuses stored by ``status_stream``, one row per id."""
+    return spark.read.parquet(root).drop("batch_id").dropDuplicates(["id"])
 
 
-def read_hourly_counts(spark, counts_root: str, feeds: DataFrame) -> DataFrame:
-    """Hourly counts summed over batches, for the configured feeds."""
-    parts = spark.read.parquet(counts_root)
-    summed = parts.groupBy("feed", "window_start").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("statuses", "local_statuses", "bots")]
+def read_hourly_counts(spark, root: str, feeds: DataFrame) -> DataFrame:
+    """Distinct statuses per configured feed and UTC hour, from what ``status_stream`` stored."""
+    counted = read_statuses_once(spark, root).groupBy("feed", F.window("created_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("statuses"),
+        F.count(F.when(F.col("local"), 1)).alias("local_statuses"),
+        F.count(F.when(F.col("bot"), 1)).alias("bots"),
     )
-    return summed.join(feeds.select("feed"), "feed")
+    counted = counted.select("feed", F.col("w.start").alias("window_start"), "statuses", "local_statuses", "bots")
+    return counted.join(feeds.select("feed"), "feed")
 
 
 ALERT_SCHEMA = "feed string, last_seen timestamp, alerted_at timestamp, timeout_s int"
@@ -352,6 +370,6 @@ def stall_alerts(statuses: DataFrame, feeds: DataFrame) -> DataFrame:
 
 __all__ = [
     "change_log_stream", "replicate_stream", "write_replica_tables", "read_change_log", "fanout_stream", "upsert_stream", "read_upserted", "compact_upserts",
-    "results_stream", "enrich_stream", "watermarked", "dedup_within_watermark", "hourly_counts_stream",
+    "results_stream", "enrich_stream", "watermarked", "status_stream", "read_statuses_once", "read_positions",
     "read_hourly_counts", "stall_alerts", "CHANGE_LOG_SELECT",
 ]

@@ -100,4 +100,18 @@ def test_decimal_decode_round_trips(spark, values):
 
 def test_decimal_decode_edges(spark):
     assert one_column(spark, [encode(-1), encode(0), encode(255), None, encode(2**70)],
-                      lambda v: decode_base64_decimal(v, 10, 0)) == [Decimal(-1), Decimal(0), Decimal(255), None, None]
+                      lambda v: decode_base64_decimal(v, 38, 0)) == [Decimal(-1), Decimal(0), Decimal(255), None, Decimal(2**70)]
+
+
+def test_long_decimals_keep_every_digit(spark):
+    values = [10**37 + 7, -(10**37) - 7, -5, 2**63, 10**38]
+    assert one_column(spark, [encode(v) for v in values], lambda v: decode_base64_decimal(v, 38, 2)) == [
+        Decimal("1" + "0" * 35 + ".07"), Decimal("-1" + "0" * 35 + ".07"), Decimal("-0.05"), Decimal("92233720368547758.08"), None
+    ]
+
+
+def test_text_after_a_json_object_is_rejected(spark):
+    from feedworks.functions.json import parse_json_object
+
+    values = ['{"a":1}', ' {"a":1} \n', '{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1]", "", None]
+    assert one_column(spark, values, lambda v: parse_json_object(v).isNotNull()) == [True, True] + [False] * 6
