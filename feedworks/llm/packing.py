@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.numbering import numbered
 from feedworks.llm.words import word_count
+from feedworks.session import stored
 
 
 def length_step(length: Column) -> Column:
@@ -63,17 +64,16 @@ def pack_batches(
     columns of ``docs`` named like a new one are replaced.
     """
     n_tokens = word_count(F.col(text_col)) if length is None else length
-    sized = docs.withColumns({"n_tokens": n_tokens})
+    # lengths are measured once; the histogram and the numbering then read a few narrow columns
+    sized = stored(docs.withColumns({"n_tokens": n_tokens, "__tie": F.hash(text_col)}), "sized")
     steps = sized.groupBy(length_step(F.col("n_tokens")).alias("step")).count()
     bounds = best_bounds(dict(steps.collect()), buckets) or [0]
     bound = F.element_at(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b >= F.col("n_tokens")), 1)
-    placed = numbered(
-        sized.withColumn("padded_length", bound), "padded_length", [F.col(id_col), F.hash(F.col(text_col))], "__place"
-    )
+    placed = numbered(sized.withColumn("padded_length", bound), "padded_length", [F.col(id_col), F.col("__tie")], "__place")
     per_batch = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.greatest(F.col("padded_length"), F.lit(1))))
     return placed.withColumns(
         {
             "batch": F.floor(F.col("__place") / per_batch),
             "row_in_batch": F.pmod(F.col("__place"), per_batch).cast("int"),
         }
-    ).drop("__place")
+    ).drop("__place", "__tie")
