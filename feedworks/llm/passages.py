@@ -11,13 +11,14 @@ the first occurrence, which stays, from the repeats, which go.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.repeats import Runs, by_document, covered, expand, keyed, repeated_runs, shared, span_lists
+from feedworks.llm.repeats import Runs, by_document, covered, expand, gathered, keyed, repeated_runs, shared, span_lists
 from feedworks.llm.rolling import RollingHash, word_spans
 from feedworks.session import stored
 
@@ -25,22 +26,24 @@ from feedworks.session import stored
 def edges(rows: DataFrame, opened: DataFrame, width: int) -> DataFrame:
     """Every edge of the paths in ``opened``: (``anchor``, ``edge``, ``at`` (id, doc, first word))."""
 
+    def cut(text: bytes, paths: dict[str, np.ndarray], hashes: RollingHash) -> tuple[np.ndarray, ...]:
+        data, starts, ends = word_spans(text)
+        owner, step = expand(paths["windows"])
+        at = paths["first"][owner] + step
+        found = hashes.spans(hashes.prefix(data), starts[at], ends[at + width - 1])
+        return paths["anchor"][owner], found.view(np.int64), at
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RollingHash(12)
         for batch in batches:
-            texts, spans = batch.column("text"), span_lists(batch.column("spans"))
-            for key, doc, text, paths in zip(batch.column("id"), batch.column("doc"), texts, spans):
-                data, starts, ends = word_spans(text.as_py() or b"")
-                owner, step = expand(paths["windows"])
-                at = paths["first"][owner] + step
-                found = hashes.spans(hashes.prefix(data), starts[at], ends[at + width - 1]).view(np.int64)
-                columns = [pa.array(paths["anchor"][owner]), pa.array(found), *(pa.repeat(x, len(at)) for x in (key, doc))]
-                columns.append(pa.array(at, pa.int32()))
-                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "edge", "id", "doc", "first"])
+            rows = enumerate(zip(batch.column("text"), span_lists(batch.column("spans"))))
+            found = ((row, cut(text.as_py(), paths, hashes)) for row, (text, paths) in rows)
+            yield from gathered(batch, found, fields, "id", "doc")
 
+    fields = {"anchor": pa.int64(), "edge": pa.int64(), "first": pa.int32()}
     kind = rows.schema["id"].dataType.simpleString()
     found = rows.join(by_document(opened, "anchor", "first", "windows"), "doc")
-    found = found.mapInArrow(compute, f"anchor long, edge long, id {kind}, doc long, first int")
+    found = found.mapInArrow(compute, f"anchor long, edge long, first int, id {kind}, doc long")
     return found.select("anchor", "edge", F.struct("id", "doc", "first").alias("at"))
 
 
@@ -82,7 +85,7 @@ def drop_repeated_passages(
             for text, found in zip(batch.column("text"), span_lists(batch.column("spans"))):
                 words = (text.as_py() or b"").split()
                 drop = covered(len(words), found)
-                kept.append(b" ".join(w for w, d in zip(words, drop.tolist()) if not d))
+                kept.append(b" ".join(compress(words, (~drop).tolist())))
                 counts.append(len(words))
                 gone.append(int(drop.sum()))
             columns = [batch.column("id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(gone, pa.int64())]

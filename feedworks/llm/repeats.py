@@ -13,7 +13,7 @@ in a row that share an anchor are a *run*, and only runs travel, one row each:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ from feedworks.session import stored
 #: Windows hashed at a time, which bounds memory for very long texts.
 SEGMENT = 1 << 20
 PLACE = np.uint64(2 * SEGMENT - 1)
+#: Rows that go to Spark at a time; batches of one document each would cost more than their hashes.
+BATCH = 1 << 17
 
 Units = Callable[[bytes], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -44,6 +46,11 @@ def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(low[: len(values) - size + 1], low[size - span :]) if span < size else low
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Where ``values`` differ from their predecessor; the first one does."""
+    return np.append(0, np.flatnonzero(values[1:] != values[:-1]) + 1)
+
+
 class Runs:
     """Cuts texts into runs and hashes their windows."""
 
@@ -64,8 +71,8 @@ class Runs:
             # the hash's upper bits first, then the place: the leftmost of equal grams wins
             keys = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
             anchor = (sliding_min(keys, self.width - self.gram + 1) & PLACE).astype(np.int64)
-            heads = np.flatnonzero(np.diff(anchor, prepend=-1))
-            sizes = np.diff(heads, append=windows)
+            heads = changes(anchor)
+            sizes = np.append(heads[1:], windows) - heads
             last = heads + sizes - 1 + self.width - 1
             contents = self.hash.spans(prefix, begin[heads], end[last])
             anchor = anchor[heads]
@@ -83,21 +90,45 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(doc.alias("doc"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
 
 
+def gathered(
+    batch: pa.RecordBatch, found: Iterable[tuple[int, Sequence[np.ndarray]]], fields: dict[str, pa.DataType], *keys: str
+) -> Iterator[pa.RecordBatch]:
+    """Record batches of ``fields`` and then ``keys``, many documents in each.
+
+    ``found`` yields a row number of ``batch`` and that row's arrays, one per field; the
+    row's ``keys`` are repeated beside them.
+    """
+
+    def joined() -> pa.RecordBatch:
+        columns = [pa.array(np.concatenate(parts), kind) for parts, kind in zip(zip(*waiting), fields.values())]
+        source = pa.array(np.repeat(owners, [len(arrays[0]) for arrays in waiting]))
+        return pa.RecordBatch.from_arrays([*columns, *(batch.column(k).take(source) for k in keys)], names=[*fields, *keys])
+
+    owners, waiting, size = [], [], 0
+    for row, arrays in found:
+        owners.append(row)
+        waiting.append(arrays)
+        size += len(arrays[0])
+        if size >= BATCH:
+            yield joined()
+            owners, waiting, size = [], [], 0
+    if waiting:
+        yield joined()
+
+
 def repeated_runs(rows: DataFrame, cutter: Callable[[], Runs]) -> DataFrame:
-    """(``anchor``, ``run``, ``id``, ``doc``, ``first``, ``windows``, ``lead``) of all runs whose anchor occurs again."""
+    """(``anchor``, ``run``, ``first``, ``windows``, ``lead``, ``id``, ``doc``) of all runs whose anchor occurs again."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = cutter()
         for batch in batches:
-            for doc, key, text in zip(*(batch.column(i) for i in range(3))):
-                for found in runs.runs(text.as_py() or b""):
-                    hashes, places = map(pa.array, found[:2]), (pa.array(x, pa.int32()) for x in found[2:])
-                    same = (pa.repeat(x, len(found[0])) for x in (key, doc))
-                    yield pa.RecordBatch.from_arrays([*hashes, *same, *places], names=names)
+            texts = enumerate(batch.column("text"))
+            found = ((row, part) for row, text in texts for part in runs.runs(text.as_py() or b""))
+            yield from gathered(batch, found, fields, "id", "doc")
 
-    names = ["anchor", "run", "id", "doc", "first", "windows", "lead"]
+    fields = {"anchor": pa.int64(), "run": pa.int64(), "first": pa.int32(), "windows": pa.int32(), "lead": pa.int32()}
     kind = rows.schema["id"].dataType.simpleString()
-    schema = f"anchor long, run long, id {kind}, doc long, first int, windows int, lead int"
+    schema = f"anchor long, run long, first int, windows int, lead int, id {kind}, doc long"
     return stored(shared(stored(rows.mapInArrow(compute, schema), "runs"), "anchor"), "repeated-runs")
 
 

@@ -35,7 +35,7 @@ class RollingHash:
 
     def spans(self, prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of ``text[starts[i]:ends[i]]``."""
-        x = (prefix[ends] - prefix[starts]) * self.inverses[starts]
+        x = (prefix.take(ends) - prefix.take(starts)) * self.inverses.take(starts)
         x ^= x >> WIDE(32)
         x *= WIDE(0xD6E8FEB86659FD93)
         x ^= x >> WIDE(32)

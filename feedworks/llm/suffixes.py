@@ -24,6 +24,7 @@ from feedworks.llm.repeats import (
     covered,
     document_key,
     expand,
+    gathered,
     keyed,
     repeated_runs,
     shared,
@@ -102,32 +103,33 @@ class SuffixOrder:
 
 
 def pieces(rows: DataFrame, opened: DataFrame, width: int) -> DataFrame:
-    """The runs in ``opened`` cut into pieces: (``core``, ``piece``, ``doc``, ``start``, ``end``, ``copies``).
+    """The runs in ``opened`` cut into pieces: (``core``, ``piece``, ``start``, ``end``, ``copies``, ``doc``).
 
     A piece holds the windows that start in the same ``PIECE`` places before the
     anchor. ``core`` hashes what all windows of those places share, ``piece`` its whole text.
     """
 
+    def cut(text: bytes, runs: dict[str, np.ndarray], hashes: RollingHash) -> tuple[np.ndarray, ...]:
+        first, lead = runs["first"].astype(np.int64), runs["lead"].astype(np.int64)
+        last = first + runs["windows"] - 1
+        nearest = (first + lead - last) // PIECE
+        owner, step = expand(lead // PIECE - nearest + 1)
+        high = (first + lead)[owner] - PIECE * (nearest[owner] + step)
+        low = high - PIECE + 1
+        start, end = np.maximum(low, first[owner]), np.minimum(high, last[owner]) + width
+        prefix = hashes.prefix(np.frombuffer(text, dtype=np.uint8))
+        core, piece = hashes.spans(prefix, high, low + width), hashes.spans(prefix, start, end)
+        return core.view(np.int64), piece.view(np.int64), start, end, runs["copies"][owner]
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RollingHash(12)
         for batch in batches:
-            spans = span_lists(batch.column("spans"))
-            for doc, text, runs in zip(batch.column("doc"), batch.column("text"), spans):
-                first, lead = runs["first"].astype(np.int64), runs["lead"].astype(np.int64)
-                last = first + runs["windows"] - 1
-                nearest = (first + lead - last) // PIECE
-                owner, step = expand(lead // PIECE - nearest + 1)
-                high = (first + lead)[owner] - PIECE * (nearest[owner] + step)
-                low = high - PIECE + 1
-                start, end = np.maximum(low, first[owner]), np.minimum(high, last[owner]) + width
-                prefix = hashes.prefix(np.frombuffer(text.as_py(), dtype=np.uint8))
-                found = [hashes.spans(prefix, high, low + width).view(np.int64), hashes.spans(prefix, start, end).view(np.int64)]
-                columns = [*map(pa.array, found), pa.repeat(doc, len(owner)), pa.array(start, pa.int32()), pa.array(end, pa.int32())]
-                names = ["core", "piece", "doc", "start", "end", "copies"]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(runs["copies"][owner])], names=names)
+            rows = enumerate(zip(batch.column("text"), span_lists(batch.column("spans"))))
+            yield from gathered(batch, ((row, cut(text.as_py(), runs, hashes)) for row, (text, runs) in rows), fields, "doc")
 
+    fields = {"core": pa.int64(), "piece": pa.int64(), "start": pa.int32(), "end": pa.int32(), "copies": pa.int64()}
     found = rows.join(by_document(opened, "first", "windows", "lead", "copies"), "doc")
-    return found.mapInArrow(compute, "core long, piece long, doc long, start int, end int, copies long")
+    return found.mapInArrow(compute, "core long, piece long, start int, end int, copies long, doc long")
 
 
 def piece_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -217,12 +219,12 @@ def cut_repeated_strings(
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text, repeats in zip(batch.column(text_col), span_lists(batch.column("__spans"))):
-                data = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
+            for text, repeats in zip(batch.column(text_col).cast(pa.binary()), span_lists(batch.column("__spans"))):
+                data = np.frombuffer(text.as_py() or b"", dtype=np.uint8)
                 drop = covered(len(data), repeats)
                 kept = data[~drop].tobytes()
                 kept = kept.decode(errors="ignore").encode() if whole_characters else kept
-                runs = int((np.diff(drop, prepend=False) & drop).sum())
+                runs = int(drop[:1].sum() + (drop[1:] > drop[:-1]).sum())
                 found.append({"kept": kept, "n_bytes": len(data), "n_removed": int(drop.sum()), "n_spans": runs})
             columns = [*batch.columns[:-1], pa.array(found, cut)]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], "__cut"])
