@@ -89,15 +89,17 @@ def cdc_table_view(spark: SparkSession, root: str, table: str = "demo_table1") -
     )
 
 
-def cdc_replicate(spark: SparkSession, root: str) -> DataFrame:
+def cdc_replicate(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = 256) -> DataFrame:
     """The whole replication job as a checkpointed stream over the change topic.
 
     Each micro-batch quarantines unloadable records, appends to the change log
     and writes its winning change per key; the latest-row table of each
     source table is then the collapse of those winners, deletes applied.
+    Called again with the same ``out`` folder, the job loads only what has
+    arrived since; by default each call has a new folder.
     """
-    out = work_dir(spark, "replicate")
-    topic = stream(spark, root, "cdc_messages")
+    out = out or work_dir(spark, "replicate")
+    topic = stream(spark, root, "cdc_messages", maxFilesPerTrigger=str(files_per_batch))
     jobs.replicate_stream(topic, out, DEMO_TABLES)
     return jobs.write_replica_tables(spark, out)
 

@@ -17,7 +17,7 @@ from feedworks.functions import labels as L
 from feedworks.functions import text as T
 from feedworks.operators import enrich, monitoring, posts, records
 from feedworks.operators.model import Backend, OfflineBackend, call_model
-from feedworks.plans.tables import load
+from feedworks.plans.tables import load, stream
 from feedworks.schemas import DEFAULT_MODEL, POST_FIELDS
 from feedworks.session import work_dir
 from feedworks.sources import topics
@@ -230,24 +230,30 @@ def enrich_posts(spark: SparkSession, root: str, backend: Backend | None = None)
     return spark.read.parquet(out).select("partition", "offset", "m_id", "value")
 
 
-def status_labelling(spark: SparkSession, root: str, backend: Backend | None = None) -> DataFrame:
+def status_labelling(
+    spark: SparkSession, root: str, backend: Backend | None = None, out: str | None = None, files_per_batch: int = 256
+) -> DataFrame:
     """The whole enrichment job: statuses to posts, labelled, appended to the results table.
 
-    Publishes flat posts to the post topic, enriches the topic as a
-    checkpointed stream that stores each answer before fanning out, publishes
-    the enriched records to the labelled topic and appends them to the results
-    table. Returns the results table.
+    Two checkpointed streams: one publishes flat posts to the post topic, the
+    other labels that topic, stores each batch's answers, appends them to the
+    results table and publishes them to the labelled topic. Called again with the
+    same ``out`` folder, the job takes up only new statuses; by default each call has
+    a new folder. Returns the results table.
     """
-    out = work_dir(spark, "labelling")
-    flat = posts.post_records(_statuses(spark, root), load(spark, root, "feeds"), F.col("received_at"))
-    topics.write_topic(flat.select(posts.post_json(flat).alias("value")), out + "/post_topic", POST_TOPIC)
-    stream = topics.read_topic(spark, out + "/post_topic", streaming=True)
+    out = out or work_dir(spark, "labelling")
+    statuses = stream(spark, root, "statuses", maxFilesPerTrigger=str(files_per_batch))
+    flat = posts.post_records(statuses, load(spark, root, "feeds"), F.col("received_at"))
+    jobs.publish_stream(flat.select(posts.post_json(flat).alias("value")), out + "/post_topic", POST_TOPIC, out + "/_published")
+
+    def publish(answers: DataFrame, batch_id: int) -> None:
+        topics.publish_batch(answers, out + "/labelled_topic", LABELLED_TOPIC, batch_id)
+
+    records = topics.read_topic(spark, out + "/post_topic", streaming=True, options={"maxFilesPerTrigger": str(files_per_batch)})
     jobs.enrich_stream(
-        stream, backend or OfflineBackend(), out + "/answers", out + "/results", out + "/_checkpoint"
+        records, backend or OfflineBackend(), out + "/answers", out + "/results", out + "/_checkpoint", publish=publish
     )
-    enriched = spark.read.parquet(out + "/answers")
-    topics.write_topic(enriched.select("value"), out + "/labelled_topic", LABELLED_TOPIC)
-    return spark.read.parquet(out + "/results").select(*enrich.RESULT_COLUMNS)
+    return jobs.read_positions(spark, out + "/results").select(*enrich.RESULT_COLUMNS)
 
 
 def clean_response(spark: SparkSession, root: str) -> DataFrame:

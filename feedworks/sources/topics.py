@@ -101,6 +101,26 @@ def write_topic(
     stamped.write.mode("append").parquet(location)
 
 
+def publish_batch(values: DataFrame, location: str, topic: str, batch_id: int, transport: str = "files") -> None:
+    """Publish one micro-batch of a stream to a topic.
+
+    In a file topic a batch has its own folder, which a retry replaces, and its own
+    range of offsets, so no position repeats. Kafka may get a retried batch twice.
+    """
+    if transport == "kafka":
+        write_topic(values, location, topic, transport=transport)
+        return
+    within_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    stamped = topic_records(values, topic).select(
+        "topic",
+        F.spark_partition_id().alias("partition"),
+        (within_task + (batch_id << 33)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        "key", "value",
+    )
+    stamped.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
+
+
 def read_statuses(spark: SparkSession, location: str, streaming: bool = False, **options: str) -> DataFrame:
     """Landed statuses with the declared status schema."""
     reader = spark.readStream if streaming else spark.read

@@ -11,6 +11,7 @@ exactly-once file output across restarts.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -31,6 +32,7 @@ from feedworks.operators.cdc import (
 from feedworks.operators.enrich import RESULT_COLUMNS, enrich_posts, result_rows
 from feedworks.operators.model import Backend
 from feedworks.operators.posts import is_local
+from feedworks.sources.topics import publish_batch
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -225,12 +227,13 @@ def replicate_stream(
 def write_replica_tables(spark, root: str) -> DataFrame:
     """Write one latest-row table per source table from the upserts; returns them read back."""
     current = read_upserted(spark, os.path.join(root, "upserts"))
-    target = os.path.join(root, "tables")
+    # each call writes a new folder, so readers of an earlier one are not disturbed
+    target = os.path.join(root, "tables", uuid.uuid4().hex[:12])
     # Range partitioning on (table, id) spreads every table over many writer
     # tasks and leaves each file one sorted id range, which Parquet statistics prune.
-    current.repartitionByRange("table_name", "id").sortWithinPartitions("table_name", "id").write.mode(
-        "overwrite"
-    ).partitionBy("table_name").parquet(target)
+    current.repartitionByRange("table_name", "id").sortWithinPartitions("table_name", "id").write.partitionBy(
+        "table_name"
+    ).parquet(target)
     return spark.read.parquet(target).select("table_name", "id", "message")
 
 
@@ -263,6 +266,16 @@ def unanswered(batch: DataFrame, answers_root: str, batch_id: int) -> DataFrame:
     return batch.join(earlier.select("partition", "offset"), ["partition", "offset"], "left_anti").select(*batch.columns)
 
 
+def publish_stream(values: DataFrame, location: str, topic: str, checkpoint: str, transport: str = "files", available_now: bool = True) -> StreamingQuery:
+    """Publish a stream's ``value`` column to a topic as it arrives; a restart goes on where it stopped."""
+
+    def push(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(batch, location, topic, batch_id, transport)
+
+    writer = values.writeStream.foreachBatch(push).option("checkpointLocation", checkpoint)
+    return run_stream(writer, available_now)
+
+
 def enrich_stream(
     records: DataFrame,
     backend: Backend,
@@ -270,13 +283,15 @@ def enrich_stream(
     results_root: str,
     checkpoint: str,
     available_now: bool = True,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Enrich each batch of post records, store the answers, then append results.
 
     The batch's enriched records are written first; the results rows are
     derived from that stored copy, and both writes are replaced on retry. Records
     that an earlier batch answered are not sent again; only answers in the batch's
-    own range of offsets are looked at for that.
+    own range of offsets are looked at for that. ``publish`` gets each batch's stored
+    answers and its number, to pass them on.
     """
 
     def push(batch: DataFrame, batch_id: int) -> None:
@@ -285,6 +300,8 @@ def enrich_stream(
         stored = batch.sparkSession.read.parquet(batch_path(answers_root, batch_id))
         rows = result_rows(stored.select("partition", "offset", "value"))
         write_batch(rows.select("partition", "offset", *RESULT_COLUMNS), results_root, batch_id)
+        if publish:
+            publish(stored, batch_id)
 
     writer = records.writeStream.foreachBatch(push).option("checkpointLocation", checkpoint)
     return run_stream(writer, available_now)
@@ -370,6 +387,6 @@ def stall_alerts(statuses: DataFrame, feeds: DataFrame) -> DataFrame:
 
 __all__ = [
     "change_log_stream", "replicate_stream", "write_replica_tables", "read_change_log", "fanout_stream", "upsert_stream", "read_upserted", "compact_upserts",
-    "results_stream", "enrich_stream", "watermarked", "status_stream", "read_statuses_once", "read_positions",
+    "results_stream", "publish_stream", "enrich_stream", "watermarked", "status_stream", "read_statuses_once", "read_positions",
     "read_hourly_counts", "stall_alerts", "CHANGE_LOG_SELECT",
 ]

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedworks.operators.model import OfflineBackend
+from feedworks.plans import cdc
+from feedworks.plans import posts as plans
 from feedworks.plans.tables import SCHEMAS
 from feedworks.sources import topics
 from feedworks.streaming import jobs
@@ -80,10 +82,31 @@ def test_appends_to_a_topic_never_repeat_a_position_and_show_in_its_view(spark,
     assert spark.sql("SELECT DISTINCT partition, offset FROM topic_view").count() == 10
 
 
-def test_replication_reads_a_table_of_many_files(spark, small_dir, tmp_path):
-    from feedworks.plans import cdc
-
+def test_replication_takes_up_new_files_where_it_stopped(spark, small_dir, tmp_path):
     messages = spark.read.parquet(os.path.join(small_dir, "cdc_messages.parquet"))
-    messages.repartition(3).write.parquet(str(tmp_path / "cdc_messages.parquet"))
-    whole, parts = (cdc.cdc_replicate(spark, root).collect() for root in (small_dir, str(tmp_path)))
-    assert sorted(whole) == sorted(parts)
+    root, out = str(tmp_path), str(tmp_path / "out")
+    for part in messages.randomSplit([0.5, 0.5], seed=3):
+        part.repartition(3).write.mode("append").parquet(os.path.join(root, "cdc_messages.parquet"))
+        parts = cdc.cdc_replicate(spark, root, out, files_per_batch=2).collect()
+    assert sorted(parts) == sorted(cdc.cdc_replicate(spark, small_dir).collect())
+    log, whole = jobs.read_change_log(spark, out + "/log"), cdc.cdc_log_sink(spark, small_dir)
+    assert sorted(map(str, log.collect())) == sorted(map(str, whole.collect()))
+
+    jobs.compact_upserts(spark, out + "/upserts", out + "/compacted")
+    assert sorted(jobs.read_upserted(spark, out + "/compacted").collect()) == sorted(parts)
+
+
+def test_labelling_takes_up_new_statuses_where_it_stopped(spark, small_dir, tmp_path):
+    root, out = str(tmp_path), str(tmp_path / "out")
+    spark.read.parquet(os.path.join(small_dir, "feeds.parquet")).write.parquet(root + "/feeds.parquet")
+    statuses = spark.read.schema(SCHEMAS["statuses"]).parquet(os.path.join(small_dir, "statuses.parquet"))
+    for part in statuses.randomSplit([0.5, 0.5], seed=3):
+        part.coalesce(1).write.mode("append").parquet(root + "/statuses.parquet")
+        results = plans.status_labelling(spark, root, out=out)
+    again = plans.status_labelling(spark, root, out=out)  # nothing new
+    once = plans.status_labelling(spark, small_dir)
+    assert sorted(map(str, again.collect())) == sorted(map(str, results.collect())) == sorted(map(str, once.collect()))
+
+    posts = topics.read_topic(spark, out + "/post_topic")
+    assert posts.count() == posts.select("partition", "offset").distinct().count() == statuses.count()
+    assert topics.read_topic(spark, out + "/labelled_topic").count() == results.count()
