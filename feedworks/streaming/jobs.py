@@ -357,7 +357,7 @@ def _watch_feed(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         last_seen, timeout_s = state.get
         state.remove()
         yield pd.DataFrame(
-            {"feed": [feed], "last_seen": [last_seen], "alerted_at": [pd.Timestamp.now(tz="UTC").tz_localize(None)],
+            {"feed": [feed], "last_seen": pd.to_datetime([last_seen]), "alerted_at": [pd.Timestamp.now(tz="UTC")],
              "timeout_s": [timeout_s]}
         )
         return
@@ -365,21 +365,25 @@ def _watch_feed(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     for pdf in pdfs:
         if len(pdf):
             newest = pdf["received_at"].max()
-            last_seen = newest if last_seen is None or newest > last_seen else last_seen
+            last_seen = newest if pd.isna(last_seen) or newest > last_seen else last_seen
             timeout_s = int(pdf["stall_timeout_s"].iloc[0])
-    state.update((last_seen, timeout_s))
+    state.update((None if pd.isna(last_seen) else last_seen, timeout_s))
     state.setTimeoutDuration(int(timeout_s) * 1000)
     yield pd.DataFrame({"feed": [], "last_seen": [], "alerted_at": [], "timeout_s": []})
 
 
-def stall_alerts(statuses: DataFrame, feeds: DataFrame) -> DataFrame:
+def stall_alerts(statuses: DataFrame, feeds: DataFrame, watched: DataFrame | None = None) -> DataFrame:
     """A live alert per feed that stays silent longer than its timeout, by processing time.
 
     The stream is joined with the feeds configuration (a small static table)
     and grouped by feed; each feed's state is its last receive time, with a
-    processing-time timeout of the feed's ``stall_timeout_s``.
+    processing-time timeout of the feed's ``stall_timeout_s``. A stream of the feeds to
+    watch, ``watched``, starts their timers, so that one that never delivers alerts too.
     """
-    joined = statuses.select("feed", "received_at").join(feeds.select("feed", "stall_timeout_s"), "feed")
+    arrivals = statuses.select("feed", "received_at")
+    if watched is not None:
+        arrivals = arrivals.union(watched.select("feed", F.lit(None).cast("timestamp")))
+    joined = arrivals.join(feeds.select("feed", "stall_timeout_s"), "feed")
     return joined.groupBy("feed").applyInPandasWithState(
         _watch_feed, ALERT_SCHEMA, STALL_STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
     )

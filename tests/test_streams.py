@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,21 @@ def test_labelling_takes_up_new_statuses_where_it_stopped(spark, small_dir, tmp_
     posts = topics.read_topic(spark, out + "/post_topic")
     assert posts.count() == posts.select("partition", "offset").distinct().count() == statuses.count()
     assert topics.read_topic(spark, out + "/labelled_topic").count() == results.count()
+
+
+def test_silent_feeds_alert_even_if_they_never_delivered(spark, tmp_path):
+    kind = SCHEMAS["statuses"]
+    rows = spark.read.schema(kind).json(spark.sparkContext.parallelize([json.dumps(status("1", 9))])).collect()
+    spark.createDataFrame([("f", 2), ("g", 2)], "feed string, stall_timeout_s int").coalesce(1).write.parquet(str(tmp_path / "feeds"))
+    feeds = spark.read.parquet(str(tmp_path / "feeds"))
+    watched = spark.readStream.schema(feeds.schema).parquet(str(tmp_path / "feeds"))
+    alerts = jobs.stall_alerts(landed(spark, tmp_path, "statuses", [rows]), feeds, watched)
+    query = alerts.writeStream.format("memory").queryName("silent").trigger(processingTime="1 second").start()
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("silent").count() < 2:
+            time.sleep(1)
+        found = {r.feed: r for r in spark.table("silent").collect()}
+    finally:
+        query.stop()
+    assert (found["f"].last_seen is None, found["g"].last_seen is None) == (False, True)
