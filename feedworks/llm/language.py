@@ -6,6 +6,7 @@ import base64
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,13 +17,13 @@ from feedworks.llm.quality import excerpt
 from feedworks.llm.rolling import RollingHash
 from feedworks.session import stored
 
-LETTERS = re.compile(r"[^\W\d_]+")
-#: Longer words are cut into parts of so many bytes, and pieces are no longer than so many.
-WORD_BYTES, PIECE_BYTES = 24, 7
-#: Characters of text, and words remembered, at a time.
+LETTERS, BREAK = re.compile(r"[^\W\d_]+"), re.compile(r"[\W\d_]")
+#: Characters of text, and words remembered, at a time; a block goes on to the end of its last word.
 TEXT_BLOCK, MEMORY = 1 << 21, 1 << 19
-#: Words in a lattice at a time.
-BATCH = 1 << 13
+#: Bytes of words in a lattice at a time; a longer word has a lattice to itself.
+BATCH = 1 << 17
+#: How to multiply and add, nothing and one: for probabilities, and for their logarithms, which never underflow.
+PLAIN, LOGS = (np.multiply, np.add, 0.0, 1.0), (np.add, np.logaddexp, -np.inf, 0.0)
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -31,56 +32,83 @@ def read_pieces(path: str) -> list[bytes]:
         return [base64.b64decode(line.split()[0]) for line in lines if line.strip()]
 
 
+class Found(NamedTuple):
+    """The pieces in ``words`` words of at most ``longest`` bytes, in steps of equal start and length.
+
+    A step holds the places where its pieces start, where they end, and the pieces. The
+    place before byte ``i`` of word ``w`` is ``i * words + w``. Steps are in order of start.
+    """
+
+    words: int
+    longest: int
+    steps: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
 class Lattice:
     """All pieces of a fixed vocabulary in a set of words, and sums over the paths through them."""
 
     def __init__(self, pieces: list[bytes]):
-        self.hash, self.tables = RollingHash(3), {}
-        for size in range(1, PIECE_BYTES + 1):
-            ids = np.array([i for i, p in enumerate(pieces) if len(p) == size], dtype=np.int64)
-            text = np.frombuffer(b"".join(pieces[i] for i in ids), dtype=np.uint8)
-            starts = np.arange(len(ids)) * size
+        self.hash, self.tables = RollingHash(3), []
+        # beginnings of pieces are kept too: where none is found, no longer piece can be
+        known = {p[:size]: -1 for p in pieces for size in range(1, len(p))}
+        known |= {p: i for i, p in reversed(list(enumerate(pieces)))}
+        sized: dict[int, list[bytes]] = {}
+        for piece in known:
+            sized.setdefault(len(piece), []).append(piece)
+        for size in range(1, max(sized, default=0) + 1):
+            text = np.frombuffer(b"".join(sized[size]), dtype=np.uint8)
+            starts = np.arange(len(sized[size])) * size
             hashes = self.hash.spans(self.hash.prefix(text), starts, starts + size)
             order = np.argsort(hashes)
-            self.tables[size] = np.append(hashes[order], np.uint64(2**64 - 1)), np.append(ids[order], -1)
+            self.tables.append((hashes[order], np.array([known[p] for p in sized[size]], dtype=np.int64)[order]))
 
-    def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Word lengths, and the piece of each word (first axis), start and length; -1 where none is."""
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, Found]:
+        """Word lengths, and every piece at every place of the words."""
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        longest = int(sizes.max(initial=0))
         text = np.frombuffer(b"".join(words), dtype=np.uint8)
         prefix, first = self.hash.prefix(text), np.cumsum(sizes) - sizes
         word = np.repeat(np.arange(len(words)), sizes)
         start = np.arange(len(text)) - first[word]
-        found = np.full((len(words), int(sizes.max(initial=0)) + 1, PIECE_BYTES + 1), -1, dtype=np.int32)
-        for size, (hashes, ids) in self.tables.items():
-            at = np.flatnonzero(start + size <= sizes[word])
+        place, rest = start * len(words) + word, sizes[word] - start
+        at = np.argsort(start.astype(np.min_scalar_type(longest)), kind="stable")
+        steps = []
+        for size, (hashes, ids) in enumerate(self.tables, 1):
+            at = at[rest[at] >= size]
             spans = self.hash.spans(prefix, at, at + size)
-            place = np.searchsorted(hashes, spans).clip(max=len(hashes) - 1)
-            found[word[at], start[at], size] = np.where(hashes[place] == spans, ids[place], -1)
-        return sizes, found
+            near = np.searchsorted(hashes, spans).clip(max=len(hashes) - 1)
+            same = hashes[near] == spans
+            at, piece = at[same], ids[near[same]]
+            if not len(at):
+                break
+            begin, piece = place[at[piece >= 0]], piece[piece >= 0]
+            heads = np.flatnonzero(np.diff(begin // len(words), prepend=-1))
+            for low, high in zip(heads, np.append(heads[1:], len(begin))):
+                steps.append((begin[low:high], begin[low:high] + size * len(words), piece[low:high]))
+        return sizes, Found(len(words), longest, sorted(steps, key=lambda step: step[0][0] // len(words)))
 
     @staticmethod
-    def forward(found: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    def forward(found: Found, odds: np.ndarray, rule: tuple = PLAIN) -> np.ndarray:
         """Probability of every word's first bytes: sums over all segmentations, one column per language.
 
-        ``odds`` has a row per piece and a last row of zeros, which -1 finds.
+        ``odds`` has a row per piece. With the rule ``LOGS`` it holds logarithms, and so does the result.
         """
-        sums = np.zeros((*found.shape[:2], odds.shape[1]))
-        sums[:, 0] = 1
-        for end in range(1, found.shape[1]):
-            for size in range(1, min(end, PIECE_BYTES) + 1):
-                sums[:, end] += sums[:, end - size] * odds[found[:, end - size, size]]
-        return sums
+        times, plus, nothing, one = rule
+        sums = np.full(((found.longest + 1) * found.words, odds.shape[1]), nothing)
+        sums[: found.words] = one
+        for begin, end, piece in found.steps:
+            sums[end] = plus(sums[end], times(sums[begin], odds[piece]))
+        return sums.reshape(found.longest + 1, found.words, -1).swapaxes(0, 1)
 
     @staticmethod
-    def backward(sizes: np.ndarray, found: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    def backward(sizes: np.ndarray, found: Found, odds: np.ndarray, rule: tuple = PLAIN) -> np.ndarray:
         """Probability of every word's rest from each byte on."""
-        sums = np.zeros((*found.shape[:2], odds.shape[1]))
-        sums[np.arange(len(sizes)), sizes] = 1
-        for start in range(found.shape[1] - 2, -1, -1):
-            for size in range(1, min(found.shape[1] - 1 - start, PIECE_BYTES) + 1):
-                sums[:, start] += sums[:, start + size] * odds[found[:, start, size]]
-        return sums
+        times, plus, nothing, one = rule
+        sums = np.full(((found.longest + 1) * found.words, odds.shape[1]), nothing)
+        sums[sizes * found.words + np.arange(found.words)] = one
+        for begin, end, piece in reversed(found.steps):
+            sums[begin] = plus(sums[begin], times(sums[end], odds[piece]))
+        return sums.reshape(found.longest + 1, found.words, -1).swapaxes(0, 1)
 
 
 def cut(word: str) -> bytes:
@@ -97,10 +125,22 @@ class LanguageModel:
     odds: np.ndarray | None = None
 
 
-def parts(words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
-    """Words cut to at most ``WORD_BYTES`` bytes, and the word each part belongs to."""
-    cuts = [(w[i : i + WORD_BYTES], n) for n, w in enumerate(words) for i in range(0, len(w), WORD_BYTES)]
-    return [c[0] for c in cuts], np.array([c[1] for c in cuts], dtype=np.int64)
+def batches_of(words: Sequence[bytes]) -> Iterator[np.ndarray]:
+    """Places of ``words`` in batches for a lattice: words of like length together, so that short ones don't wait for long ones."""
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    order = np.argsort(sizes, kind="stable")
+    number = np.cumsum(sizes[order]) // BATCH
+    yield from np.split(order, np.flatnonzero(np.diff(number)) + 1) if len(order) else ()
+
+
+def text_blocks(text: str) -> Iterator[str]:
+    """``text`` in blocks of about ``TEXT_BLOCK`` characters that cut no word."""
+    start = 0
+    while start < len(text):
+        gap = BREAK.search(text, start + TEXT_BLOCK)
+        end = gap.end() if gap else len(text)
+        yield text[start:end]
+        start = end
 
 
 def fit_languages(
@@ -133,27 +173,27 @@ def fit_languages(
         for row in near.where(F.col("lang") == lang).orderBy("draw", "text").limit(per_language).collect():
             for word in LETTERS.findall(row["text"].lower()):
                 counts.setdefault(cut(word), np.zeros(len(languages)))[column] += 1
-    words, owner = parts(list(counts))
-    if not words:
+    if not counts:
         return LanguageModel(pieces)
-    order = np.argsort([len(w) for w in words], kind="stable")
-    words, times = [words[i] for i in order], np.array(list(counts.values()))[owner[order]]
+    words, times = list(counts), np.array(list(counts.values()))
     lattice = Lattice(pieces)
-    odds = np.append(np.full((len(pieces), len(languages)), 1 / len(pieces)), np.zeros((1, len(languages))), axis=0)
+    odds = np.full((len(pieces), len(languages)), 1 / len(pieces))
     for _ in range(rounds):
-        expected = np.zeros_like(odds)
-        for i in range(0, len(words), BATCH):
-            lengths, found = lattice.find(words[i : i + BATCH])
-            ahead, behind = lattice.forward(found, odds), lattice.backward(lengths, found, odds)
-            scale = times[i : i + BATCH] / np.maximum(behind[:, 0], 1e-300)
-            for size in range(1, min(PIECE_BYTES + 1, found.shape[1])):
-                at = found[:, : found.shape[1] - size, size]
-                flow = ahead[:, : at.shape[1]] * odds[at] * behind[:, size:] * scale[:, None]
-                for column in range(len(languages)):
-                    expected[:, column] += np.bincount(at.ravel() % len(odds), flow[..., column].ravel(), len(odds))
-        expected[-1] = 0
+        expected, logs = np.zeros_like(odds), np.log(odds)
+        for batch in batches_of(words):
+            lengths, found = lattice.find([words[i] for i in batch])
+            if not found.steps:
+                continue
+            ahead, behind = lattice.forward(found, logs, LOGS), lattice.backward(lengths, found, logs, LOGS)
+            begin, end, piece = map(np.concatenate, zip(*found.steps))
+            word = begin % found.words
+            total = np.where(np.isfinite(behind[:, 0]), behind[:, 0], 0)
+            flow = ahead[word, begin // found.words] + logs[piece] + behind[word, end // found.words] - total[word]
+            flow = np.exp(flow) * times[batch[word]]
+            for column in range(len(languages)):
+                expected[:, column] += np.bincount(piece, flow[:, column], len(odds))
         # every piece that any language uses stays possible in the others
-        expected[:-1] += 0.5 * expected[:-1].sum(axis=1, keepdims=True) / expected.sum() + 1e-3
+        expected += 0.5 * expected.sum(axis=1, keepdims=True) / expected.sum() + 1e-3
         odds = expected / expected.sum(axis=0)
     return LanguageModel(pieces, languages, odds)
 
@@ -164,24 +204,30 @@ class Scores(dict):
     def __init__(self, model: LanguageModel):
         self.model, self.lattice, self.fresh = model, Lattice(model.pieces), []
         self.table = np.zeros((0, len(model.languages)))
+        self.logs = None if model.odds is None else np.log(model.odds)
 
     def __missing__(self, word: str) -> int:
         self.fresh.append(cut(word))
         self[word] = place = len(self)
         return place
 
+    def score(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of every word in each language; 0 for words that no pieces make up."""
+        lengths, found = self.lattice.find(words)
+        # logarithms cost more, and only long words need them: no path is less likely than its rarest piece at every byte
+        if found.longest * self.logs.min() > np.log(1e-300):
+            total = self.lattice.forward(found, self.model.odds)[np.arange(len(words)), lengths]
+            return np.log(total, out=np.zeros_like(total), where=total > 0)
+        total = self.lattice.forward(found, self.logs, LOGS)[np.arange(len(words)), lengths]
+        return np.where(np.isfinite(total), total, 0)
+
     def rows(self, words: list[str]) -> np.ndarray:
         """The table rows of ``words``."""
         places = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
-        known, fresh = len(self.table), np.array(self.fresh, dtype=object)
-        self.table = np.append(self.table, np.zeros((len(fresh), self.table.shape[1])), axis=0)
-        # words of like length share a batch, so that short ones don't wait for long ones
-        order = np.argsort([len(w) for w in self.fresh], kind="stable")
-        for batch in np.array_split(order, len(order) // BATCH + 1):
-            cuts, owner = parts(fresh[batch].tolist())
-            lengths, found = self.lattice.find(cuts)
-            total = self.lattice.forward(found, self.model.odds)[np.arange(len(cuts)), lengths]
-            np.add.at(self.table, known + batch[owner], np.log(np.maximum(total, 1e-300)))
+        known = len(self.table)
+        self.table = np.append(self.table, np.zeros((len(self.fresh), self.table.shape[1])), axis=0)
+        for batch in batches_of(self.fresh):
+            self.table[known + batch] = self.score([self.fresh[i] for i in batch])
         self.fresh = []
         found = self.table[places]
         if len(self) > MEMORY:
@@ -205,11 +251,11 @@ class Scores(dict):
 
         size = 0
         for i, text in enumerate(texts):
-            for start in range(0, len(text or ""), TEXT_BLOCK):
-                found = LETTERS.findall(text[start : start + TEXT_BLOCK].lower())
+            for block in text_blocks(text or ""):
+                found = LETTERS.findall(block.lower())
                 words.extend(found)
                 owners.append((i, len(found)))
-                size += min(len(text) - start, TEXT_BLOCK)
+                size += len(block)
                 if size >= TEXT_BLOCK:
                     flush()
                     size = 0

@@ -203,3 +203,21 @@ def test_segmentations_are_summed():
     total = lattice.forward(found, odds)[np.arange(3), sizes, 0]
     assert total == pytest.approx([0.5 * 0.3 + 0.2, 0.5 * (0.5 * 0.3 + 0.2), 0])
     assert lattice.backward(sizes, found, odds)[:, 0, 0] == pytest.approx(total)
+
+
+def test_long_pieces_and_words_count_whole():
+    pieces = [b" ", b"a", b"b", b" " + b"ab" * 20]
+    model = language.LanguageModel(pieces, ["x", "y"], np.array([[0.1, 0.1], [0.2, 0.2], [0.2, 0.2], [0.5, 1e-9]]))
+    scores = language.Scores(model)
+    long = "ab" * 20
+    logs = scores.rows([long, long + "a", "a" * 3000, "c"])
+    assert logs[0] == pytest.approx(np.log([0.5 + 0.1 * 0.2**40, 1e-9 + 0.1 * 0.2**40]))
+    assert logs[1] == pytest.approx(logs[0] + np.log(0.2))
+    assert logs[2] == pytest.approx(np.log(0.1) + 3000 * np.log(0.2))
+    assert logs[3] == pytest.approx(0)
+
+
+def test_blocks_of_text_cut_no_word(monkeypatch):
+    monkeypatch.setattr(language, "TEXT_BLOCK", 5)
+    text = "one longerword, another 7 end"
+    assert [w for block in language.text_blocks(text) for w in language.LETTERS.findall(block)] == language.LETTERS.findall(text)
