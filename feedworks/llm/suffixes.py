@@ -3,8 +3,9 @@
 Only suffixes that can matter are sorted. The anchors of ``repeats`` settle most text;
 what is left are the ends of repeated passages, cut into *pieces* of a few
 windows. All windows of a piece share a long core, equal windows have equal cores,
-and equal pieces are counted first, so every core's pieces are few and
-fit one task, however often a passage occurs.
+and equal pieces are counted first. A core's different pieces are sorted in one task. Where
+a passage stands in very many documents beside different text they are too many for that;
+then Spark counts their windows, one row each.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from feedworks.session import stored
 
 #: Windows in a piece: more make fewer and larger pieces, fewer make cores that differ sooner.
 PIECE = 16
+#: Pieces of one core that are sorted in a task; bounds its memory.
+CROWD = 1 << 10
 
 
 class SuffixOrder:
@@ -172,6 +175,31 @@ def sorted_repeats(texts: DataFrame, width: int) -> DataFrame:
     return texts.repartition("core").sortWithinPartitions("core").mapInArrow(compute, "doc long, start int, end int")
 
 
+def counted_repeats(texts: DataFrame, width: int) -> DataFrame:
+    """What ``sorted_repeats`` finds, for any number of pieces in a core: every window is a row, and equal ones are counted.
+
+    Two independent hashes stand for the bytes of a window.
+    """
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        families = RollingHash(12), RollingHash(13)
+        for batch in batches:
+            begin = batch.column("start").to_numpy()
+            sizes = batch.column("end").to_numpy() - begin
+            text = np.frombuffer(b"".join(batch.column("text").to_pylist()), dtype=np.uint8)
+            owner, step = expand(sizes - width + 1)
+            at = (np.cumsum(sizes) - sizes)[owner] + step
+            hashes = [pa.array(h.spans(h.prefix(text), at, at + width).view(np.int64)) for h in families]
+            source = [batch.column(c).take(pa.array(owner)) for c in ("copies", "doc")]
+            columns = [*hashes, pa.array(begin[owner] + step, pa.int32()), *source]
+            yield pa.RecordBatch.from_arrays(columns, names=["window", "proof", "start", "copies", "doc"])
+
+    windows = stored(texts.mapInArrow(compute, "window long, proof long, start int, copies long, doc long"), "windows")
+    counted = windows.groupBy("window", "proof").agg(F.count("*").alias("copies")).where("copies > 1")
+    again = copied(windows.where("copies = 1"), stored(counted, "repeated-windows"), ["window", "proof"])
+    return again.select("doc", "start", (F.col("start") + width).alias("end"))
+
+
 def copied(rows: DataFrame, counted: DataFrame, key: list[str]) -> DataFrame:
     """Those of ``rows`` that ``counted`` found more than one copy of."""
     return rows.join(counted.where("copies > 1").select(*key).hint("shuffle_hash"), key, "left_semi")
@@ -193,7 +221,10 @@ def repeated_strings(rows: DataFrame, width: int, gram: int) -> DataFrame:
 
     wanted = shared(distinct, "core").select("core", "copies", "doc", "start", "end")
     texts = stored(piece_texts(rows, wanted), "piece-texts")
-    return whole.union(alike).union(sorted_repeats(texts, width))
+    crowded = stored(texts.groupBy("core").count().where(F.col("count") > CROWD).select("core"), "crowded-cores")
+    # one core for more than CROWD pieces: a short list
+    few, many = (texts.join(F.broadcast(crowded), "core", how) for how in ("left_anti", "left_semi"))
+    return whole.union(alike).union(sorted_repeats(few, width)).union(counted_repeats(many, width))
 
 
 def cut_repeated_strings(

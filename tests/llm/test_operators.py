@@ -221,3 +221,23 @@ def test_blocks_of_text_cut_no_word(monkeypatch):
     monkeypatch.setattr(language, "TEXT_BLOCK", 5)
     text = "one longerword, another 7 end"
     assert [w for block in language.text_blocks(text) for w in language.LETTERS.findall(block)] == language.LETTERS.findall(text)
+
+
+def test_crowded_cores_are_counted_instead_of_sorted(spark, monkeypatch):
+    draw = random.Random(5)
+    passage = "".join(draw.choice("abcdefgh ") for _ in range(260))
+    # made-up texts: one passage between different neighbours, some of which share their first letters
+    texts = ["".join(draw.choice("xy") for _ in range(40)) + passage + "".join(draw.choice("xy") for _ in range(40)) for _ in range(60)]
+    table = spark.createDataFrame([(i, t, "a", 1, "s") for i, t in enumerate(texts)], SCHEMA)
+    want = by_id(suffixes.cut_repeated_strings(table), "__cut.*")
+    largest, sort = [], suffixes.sorted_repeats
+
+    def watched(pieces, width):
+        largest.append(max((r["count"] for r in pieces.groupBy("core").count().collect()), default=0))
+        return sort(pieces, width)
+
+    monkeypatch.setattr(suffixes, "sorted_repeats", watched)
+    monkeypatch.setattr(suffixes, "CROWD", 8, raising=False)
+    assert by_id(suffixes.cut_repeated_strings(table), "__cut.*") == want
+    assert all(removed >= 260 for _, _, removed, _ in want.values())
+    assert largest[0] <= 8
