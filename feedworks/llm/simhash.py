@@ -38,7 +38,8 @@ def fingerprint(text: bytes, shingle: int) -> bytes:
 
 def row_tag(id_col: str, text_col: str) -> Column:
     """A hash of id and text, to tell rows of one id apart."""
-    return F.xxhash64(F.lit(2), F.col(id_col), F.col(text_col))
+    # nulls leave a hash as it is, so it has to be told which of the two is null
+    return F.xxhash64(F.lit(2), F.col(id_col), F.col(id_col).isNull(), F.col(text_col))
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -84,8 +85,9 @@ def near_pairs(prints: DataFrame, distance: int) -> DataFrame:
 def simhash_groups(
     docs: DataFrame, shingle: int = 3, distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(id, ``tag``, ``simhash``, ``component_id``) of every row of ``docs``.
+    """(id, ``tag``, ``simhash``, ``root``, ``component_id``) of every row of ``docs``.
 
+    ``root`` is a fingerprint that names the group, also where ids are null or repeated.
     ``component_id`` is the smallest id among all documents that a chain of
     fingerprints at most ``distance`` bits apart reaches, itself included. Texts are
     lower-cased (A-Z); shorter ones are a single shingle; null, empty and blank texts
@@ -98,17 +100,17 @@ def simhash_groups(
     rooted = prints.join(roots, prints["simhash"] == roots["node"], "left")
     rooted = rooted.select("simhash", "first", F.coalesce("root", "simhash").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("simhash", "component_id")
-    return rows.join(named, "simhash").select(id_col, "tag", "simhash", "component_id")
+    named = rooted.join(smallest, "root").select("simhash", "root", "component_id")
+    return rows.join(named, "simhash").select(id_col, "tag", "simhash", "root", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id; same columns.
 
-    Of rows that share that id, one stays.
+    Of a group's rows that share that id, one stays.
     """
     groups = simhash_groups(docs, id_col=id_col, text_col=text_col, **options)
     own = groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-    first = own.groupBy("component_id").agg(F.min("tag").alias("__tag")).select("__tag")
+    first = own.groupBy("root").agg(F.min("tag").alias("__tag")).select("__tag")
     tagged = docs.withColumn("__tag", row_tag(id_col, text_col))
     return tagged.join(first, "__tag", "left_semi").dropDuplicates(["__tag"]).drop("__tag")

@@ -241,3 +241,10 @@ def test_crowded_cores_are_counted_instead_of_sorted(spark, monkeypatch):
     assert by_id(suffixes.cut_repeated_strings(table), "__cut.*") == want
     assert all(removed >= 260 for _, _, removed, _ in want.values())
     assert largest[0] <= 8
+
+
+def test_unlike_documents_with_null_or_equal_ids_stay(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("red", "green", "blue", "grey")]
+    rows = [(key, text, "a", 1, "s") for key in (None, 1) for text in texts[2 * (key or 0) :][:2]]
+    kept = simhash.drop_near_copies(spark.createDataFrame([*rows, *rows, (7, texts[0], "a", 1, "s")], SCHEMA)).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
