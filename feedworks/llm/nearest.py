@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def search_block(block: dict, query_ids: np.ndarray, queries: np.ndarray, turn: np.ndarray, k: int, bound: float):
-    """(query id, id, distance) of each query's ``k`` nearest in the block.
+    """(query's place, id, distance) of each query's ``k`` nearest in the block.
 
     Squared distances are estimated from the codes, with an error of at most
     ``bound`` standard deviations. What could still be among the ``k`` nearest
@@ -79,7 +80,7 @@ def search_block(block: dict, query_ids: np.ndarray, queries: np.ndarray, turn:
         at = np.flatnonzero(close)
         distances = np.sqrt(((vectors[at] - queries[i]) ** 2).sum(axis=1))
         for j in np.lexsort((ids[at], distances))[:k]:
-            yield query_ids[i], ids[at[j]], distances[j]
+            yield i, ids[at[j]], distances[j]
 
 
 def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", seed: int = 9) -> DataFrame:
@@ -110,7 +111,8 @@ def nearest(
     ``score`` is the Euclidean distance in double precision; ties go to the smaller id.
     Rows with the query's own id are no candidates. Vectors that are null, zero or
     hold a null or non-finite value take no part, nor do null ids; vectors of different
-    lengths never meet. Ids are whole numbers; a repeated query id asks once for each row.
+    lengths never meet. Ids are whole numbers; a repeated query id asks once for each
+    different vector.
 
     Blocks of queries meet blocks of coded vectors. ``spread`` copies of a query
     block share the vector blocks, so work is dealt evenly whatever the data hold.
@@ -119,14 +121,16 @@ def nearest(
     asked = vectors.where(queries & F.col(id_col).isNotNull()).select(id_col, vector_col)
     parts = -(-asked.count() // QUERY_BLOCK) or 1
 
+    asked = asked.dropDuplicates([id_col, vector_col])
+    kinds = {"dim": pa.int32(), "query_ids": pa.binary(), "hashes": pa.binary(), "queries": pa.binary()}
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dim, ids, block in in_blocks(batches, QUERY_BLOCK):
-            yield pa.RecordBatch.from_pylist(
-                [{"dim": dim, "query_ids": ids.tobytes(), "queries": block.tobytes()}],
-                schema=pa.schema([("dim", pa.int32()), ("query_ids", pa.binary()), ("queries", pa.binary())]),
-            )
+            hashes = b"".join(xxhash.xxh64_digest(vector.tobytes()) for vector in block)
+            row = [dim, ids.tobytes(), hashes, block.tobytes()]
+            yield pa.RecordBatch.from_pylist([dict(zip(kinds, row))], schema=pa.schema(kinds))
 
-    blocks = asked.repartition(parts).mapInArrow(gather, "dim int, query_ids binary, queries binary")
+    blocks = asked.repartition(parts).mapInArrow(gather, "dim int, query_ids binary, hashes binary, queries binary")
     blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     lanes = index.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(spread)).cast("int"))
     meetings = lanes.join(blocks, ["dim", "lane"])
@@ -136,15 +140,15 @@ def nearest(
         for batch in batches:
             for row in batch.to_pylist():
                 turn = turns.setdefault(row["dim"], rotation(row["dim"], seed))
-                ids = np.frombuffer(row["query_ids"], np.int64)
+                ids, hashes = (np.frombuffer(row[c], np.int64) for c in ("query_ids", "hashes"))
                 found = search_block(row, ids, np.frombuffer(row["queries"]).reshape(len(ids), -1), turn, k, bound)
-                columns = list(zip(*found)) or [[], [], []]
-                kinds = [pa.int64(), pa.int64(), pa.float64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, kinds)], names=["query_id", "id", "score"]
-                )
-
-    close = meetings.mapInArrow(search, "query_id long, id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
+                place, near, score = list(zip(*found)) or [[], [], []]
+                place = np.array(place, dtype=np.int64)
+                columns = [pa.array(ids[place]), pa.array(hashes[place]), pa.array(near, pa.int64()), pa.array(score, pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["query_id", "query", "id", "score"])
+
+    close = meetings.mapInArrow(search, "query_id long, query long, id long, score double")
+    # the hash tells different vectors under one id apart
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy("score", "id"))
     ranked = close.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -248,3 +248,16 @@ def test_unlike_documents_with_null_or_equal_ids_stay(spark):
     rows = [(key, text, "a", 1, "s") for key in (None, 1) for text in texts[2 * (key or 0) :][:2]]
     kept = simhash.drop_near_copies(spark.createDataFrame([*rows, *rows, (7, texts[0], "a", 1, "s")], SCHEMA)).collect()
     assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
+def test_repeated_queries_get_all_neighbours(spark):
+    draw = np.random.default_rng(2)
+    vectors = [(i, draw.standard_normal(8).tolist()) for i in range(1, 60)]
+    one, other = draw.standard_normal(8).tolist(), draw.standard_normal(8).tolist()
+    table = spark.createDataFrame([*vectors, (0, one), (0, one), (0, one), (0, other)], "vec_id long, embedding array<double>")
+    found = nearest.nearest(table, F.col("vec_id") == 0, k=5).collect()
+    want = []
+    for query in (one, other):
+        ranked = sorted((float(np.linalg.norm(np.subtract(v, query))), i) for i, v in vectors)[:5]
+        want += [(rank, i) for rank, (_, i) in enumerate(ranked, 1)]
+    assert sorted((r["rank"], r["vec_id"]) for r in found) == sorted(want)
