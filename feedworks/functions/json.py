@@ -8,7 +8,7 @@ told apart from a JSON null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,13 +22,31 @@ def parse_json_object(value: Column) -> Column:
 
     Invalid, truncated or empty text, the literal ``null``, arrays, numbers and
     strings all give null, and so does an object with anything but white space after
-    it: the text is parsed as the only element of an array, which allows neither.
+    it. If an object repeats a name, the last value counts.
+
+    Spark's parser stops at the end of the first value and ignores the rest. So the text
+    is parsed as the first element of an array whose second is the text's own hash: a
+    text that closes the array early cannot put its own hash behind it.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    alone = F.variant_get(parsed, "$[1]", "variant").isNull()
+    _keep_last_of_repeated_names()
+    mark = F.xxhash64(value)
+    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(parsed, "$[1]", "bigint") == mark
     return F.when(value.rlike(r"^\s*\{") & alone, F.variant_get(parsed, "$[0]", "variant"))
 
 
+def _keep_last_of_repeated_names() -> None:
+    """Let the session's JSON parser accept repeated names, which it rejects by default."""
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def object_fields(v: Column) -> Column:
+    """All top-level fields of a parsed object as a map from name to variant."""
+    return F.variant_get(v, "$", "map<string,variant>")
+
+
 def field(v: Column, name: str) -> Column:
     """The raw variant of a field: SQL null when absent, a variant null for JSON null."""
     return F.variant_get(v, _path(name), "variant")
@@ -96,8 +114,7 @@ def set_json_field(value: Column, name: str, new_value: Column) -> Column:
     Other fields, including nested objects and arrays, keep their parsed values.
     A null ``new_value`` is written as JSON null.
     """
-    fields = F.from_json(value, "map<string,variant>")
-    kept = F.map_filter(fields, lambda k, _v: k != F.lit(name))
+    kept = F.map_filter(object_fields(parse_json_object(value)), lambda k, _v: k != F.lit(name))
     wrapped = F.parse_json(F.to_json(F.struct(new_value.alias("v")), {"ignoreNullFields": "false"}))
     replacement = F.variant_get(wrapped, "$.v", "variant")
     return F.to_json(F.map_concat(kept, F.create_map(F.lit(name), replacement)))

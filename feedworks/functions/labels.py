@@ -31,12 +31,14 @@ def clean_response(body: Column) -> Column:
     return F.upper(F.substring_index(response, REASONING_END, -1))
 
 
+def trimmed(text: Column) -> Column:
+    """The text without white space at its ends, by Unicode rules."""
+    return F.regexp_replace(text, _EDGE_SPACE, "")
+
+
 def answer_fields(answer: Column) -> Column:
     """The answer split on ';' into fields, each trimmed and upper-cased."""
-    return F.transform(
-        F.split(answer, ";", -1),
-        lambda f: F.upper(F.regexp_replace(f, _EDGE_SPACE, "")),
-    )
+    return F.transform(F.split(answer, ";", -1), lambda f: F.upper(trimmed(f)))
 
 
 def _field(fields: Column, index: int) -> Column:

@@ -11,6 +11,7 @@ versions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -238,6 +239,56 @@ def row_history(changes: DataFrame, seq_width: int = LSN_BUCKET_WIDTH) -> DataFr
     )
 
 
+def captured_rows(changes: DataFrame) -> DataFrame:
+    """Changes that name a row (``id`` is not null), one per log position."""
+    return changes.filter(F.col("id").isNotNull()).dropDuplicates(["seq"])
+
+
+def lost_changes(changes: DataFrame, seq_width: int = LSN_BUCKET_WIDTH) -> DataFrame:
+    """Changes that do not continue the last captured state of their row.
+
+    An update or delete has to find the row with the message that its before image
+    shows, and a create has to find no row; a snapshot read may find anything. The
+    change before is looked up per (row, log-position bucket), so the history of a
+    very busy row is spread over many tasks.
+    """
+    columns = ["source_schema", "source_table", "id", "seq", "op", "before_message", "after_message"]
+    row = ["source_schema", "source_table", "id"]
+    one = captured_rows(changes.select(*columns))
+    seen = with_previous(one, row, "seq", width_bucket(F.col("seq"), seq_width), ["op", "after_message"])
+    exists = F.coalesce(F.col("prev_op") != "d", F.lit(False))
+    expected = F.when(exists, F.col("prev_after_message"))
+    continues = exists & expected.eqNullSafe(F.col("before_message"))
+    broken = (F.col("op").isin("u", "d") & ~continues) | ((F.col("op") == "c") & exists)
+    return seen.filter(broken).select(
+        *row, "seq", "op", F.col("prev_seq").alias("previous_seq"), expected.alias("expected_message"), "before_message"
+    )
+
+
+def hot_keys(changes: DataFrame, k: int = 10, error: float = 1e-4) -> DataFrame:
+    """The ``k`` keys with most changes per source table and UTC capture day.
+
+    Each task summarises its keys in a frequent-items sketch, and only sketches are
+    shuffled. ``changes`` is off by at most ``error`` times the group's own count, and
+    exact where a group has fewer keys than the sketch tracks; ``group_changes`` is
+    always exact.
+    """
+    # a sketch with room for m counters, three quarters of them in use, is off by at most 3.5 / m
+    tracked = math.ceil(0.75 * 3.5 / error)
+    day = epoch_millis_date(F.col("source_ts_ms")).alias("day")
+    group = ["source_schema", "source_table", "day"]
+    one = captured_rows(changes.select("source_schema", "source_table", day, "id", "seq"))
+    busiest = one.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("group_changes"),
+        F.call_function("approx_top_k", F.col("id"), F.lit(k), F.lit(tracked)).alias("_top"),
+    )
+    ranked = busiest.select(*group, "group_changes", F.posexplode("_top").alias("_at", "_key"))
+    return ranked.select(
+        *group, (F.col("_at") + 1).alias("rank"), F.col("_key.item").alias("id"),
+        F.col("_key.count").alias("changes"), "group_changes",
+    )
+
+
 def change_counts(changes: DataFrame) -> DataFrame:
     """Distinct changes per source schema, table, op and UTC capture day."""
     return (

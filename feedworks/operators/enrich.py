@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions import json as J
-from feedworks.functions.labels import clean_response
+from feedworks.functions.labels import clean_response, is_well_formed
 from feedworks.functions.prompt import build_prompt, request_body
 from feedworks.operators.model import Backend, call_model
 from feedworks.schemas import DEFAULT_MODEL, RESULT_SCHEMA
+from feedworks.session import stored
 
 POSITION = ["partition", "offset"]
 
@@ -103,6 +104,40 @@ def enrich_posts(
     return enrich_records(replies).select(*POSITION, "m_id", "value", F.col("sentiment_answer").alias("sentiment"))
 
 
+def failed_results(results: DataFrame) -> DataFrame:
+    """Stored posts that have text but no usable answer, one row per post."""
+    usable = is_well_formed(F.col("sentiment"))
+    return drop_empty_text(results.filter(~usable)).dropDuplicates(["m_id"])
+
+
+def relabel(
+    results: DataFrame, backend: Backend, model: str = DEFAULT_MODEL, concurrency: int = 4, tasks: int = 32
+) -> DataFrame:
+    """One row per stored post, answers that failed replaced by new ones, with ``resent``.
+
+    Only failed posts are sent, once each; their answers are stored before they are used.
+    A new answer that is no better leaves the stored one.
+    """
+    failed = failed_results(results).select("m_id", "mastodon_text")
+    requests = model_requests(failed, model).repartition(tasks)
+    replies = call_model(requests, backend, keep=("m_id",), on_error="null", concurrency=concurrency)
+    answers = stored(replies.select("m_id", clean_response(F.col("body")).alias("_new"), F.lit(True).alias("_sent")), "new-answers")
+    joined = results.dropDuplicates(["m_id"]).join(answers, "m_id", "left")
+    better = F.when(is_well_formed(F.col("_new")), F.col("_new"))
+    return joined.select(
+        *[c for c in results.columns if c != "sentiment"],
+        F.coalesce(better, F.col("sentiment")).alias("sentiment"),
+        F.coalesce("_sent", F.lit(False)).alias("resent"),
+    )
+
+
+def labelled_records(records: DataFrame) -> DataFrame:
+    """Typed fields of labelled topic records, with the number of fields each value has."""
+    v = J.parse_json_object(F.col("value"))
+    rows = result_rows(records).select(*RESULT_COLUMNS, F.size(J.object_fields(v)).alias("fields"))
+    return rows.select(*[c for c in RESULT_COLUMNS if c != "sentiment"], "fields", "sentiment")
+
+
 def result_rows(records: DataFrame) -> DataFrame:
     """Records fitted to the six-column results table, with a ``loaded`` flag.
 

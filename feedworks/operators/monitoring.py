@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions.json import json_string, parse_json_object
-from feedworks.functions.labels import clean_response, parse_labels
+from feedworks.functions.labels import answer_fields, clean_response, parse_labels, trimmed
 from feedworks.functions.text import utc_date, utc_wall_clock
 from feedworks.operators.ordering import time_bucket, with_previous
 from feedworks.operators.posts import is_local
+from feedworks.session import stored
 
 OUTCOMES = ["ok", "malformed", "no_answer", "bad_body", "http_error", "timeout"]
 
@@ -221,3 +222,49 @@ def delivery_lag(statuses: DataFrame, late_after_s: int = 3600, accuracy: int =
             "late", "skewed",
         )
     )
+
+
+def trending_tags(statuses: DataFrame, k: int = 10) -> DataFrame:
+    """Each UTC day's hashtags ranked by the number of accounts that used them; ties share a rank.
+
+    A tag's rank is 1 plus the number of tags with more accounts that day. It is read
+    from the day's histogram of account counts, which is short however many tags a day has.
+    """
+    names = F.transform("tags", lambda t: F.lower(t["name"]))
+    named = F.array_distinct(F.filter(names, lambda n: n != ""))
+    distinct = statuses.select("id", utc_date(F.col("created_at")).alias("day"), F.col("account.acct").alias("acct"), named.alias("names"))
+    uses = distinct.dropDuplicates(["id"]).select("day", "acct", F.explode("names").alias("tag"))
+    each = uses.groupBy("day", "tag", "acct").agg(F.count(F.lit(1)).alias("statuses"))
+    tags = each.groupBy("day", "tag").agg(F.count("acct").alias("accounts"), F.sum("statuses").alias("statuses"))
+    tags = stored(tags, "tag-counts")
+    above = Window.partitionBy("day").orderBy(F.col("accounts").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = tags.groupBy("day", "accounts").agg(F.count(F.lit(1)).alias("tags"))
+    ranks = levels.withColumn("rank", (F.coalesce(F.sum("tags").over(above), F.lit(0)) + 1).cast("int"))
+    top = ranks.filter(F.col("rank") <= k).select("day", "accounts", "rank")
+    return tags.join(top, ["day", "accounts"]).select("day", "rank", "tag", "accounts", "statuses")
+
+
+# Language codes of the labelling model that differ from the posts' own tags: model code to tag.
+MODEL_LANGUAGE_TAGS = {"UA": "UK"}
+
+
+def language_agreement(results: DataFrame, published: DataFrame) -> DataFrame:
+    """Per day of storing: how often the model's language label agrees with the post's own tag.
+
+    A tag counts without its region. Posts without a label or without a tag are not compared.
+    """
+    code = F.get(answer_fields(F.col("sentiment")), 1)
+    label = F.when(code.rlike("^[A-Z]{2,3}$"), code)
+    day = F.to_date(F.substring("created_at", 1, 10))
+    labelled = results.select("m_id", day.alias("day"), label.alias("label")).dropDuplicates(["m_id"])
+    main = F.upper(F.regexp_extract(trimmed(F.col("language")), "^[^-_]*", 0))
+    tags = published.select("m_id", F.when(~main.isin("", "UNKNOWN"), main).alias("tag"))
+    alike = F.col("label") == F.col("tag")
+    for model_code, tag in MODEL_LANGUAGE_TAGS.items():
+        alike = alike | ((F.col("label") == model_code) & (F.col("tag") == tag))
+    days = labelled.join(tags, "m_id", "left").groupBy("day").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("label").isNotNull() & F.col("tag").isNotNull()).alias("compared"),
+        F.count_if(alike).alias("agreeing"),
+    )
+    return days.withColumn("agreement", F.try_divide(F.col("agreeing").cast("double"), F.col("compared")))

@@ -20,6 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` where null equals null, as it does in a window's partitions."""
+    renamed = right.withColumnsRenamed({k: "_r_" + k for k in keys})
+    condition = [left[k].eqNullSafe(renamed["_r_" + k]) for k in keys]
+    return left.join(renamed, condition, "left").drop(*["_r_" + k for k in keys])
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -46,7 +53,7 @@ def with_previous(
     wb = Window.partitionBy(*keys).orderBy(b)
     tails = tails.select(*keys, b, F.lag("_tail").over(wb).alias("_before"))
 
-    joined = inner.join(tails, [*keys, b], "left")
+    joined = _join_null_safe(inner, tails, [*keys, b])
     prev = F.coalesce(F.col("_prev"), F.col("_before"))
     out = joined.select(
         *[F.col(c) for c in df.columns],
@@ -80,7 +87,7 @@ def with_next(
     wb = Window.partitionBy(*keys).orderBy(b)
     heads = heads.select(*keys, b, F.lead("_head").over(wb).alias("_after"))
 
-    joined = inner.join(heads, [*keys, b], "left")
+    joined = _join_null_safe(inner, heads, [*keys, b])
     nxt = F.coalesce(F.col("_next"), F.col("_after"))
     return joined.select(
         *[F.col(c) for c in df.columns],
@@ -88,6 +95,17 @@ def with_next(
     )
 
 
+def block_starts(rows: DataFrame, group: Sequence[str], blocks: Sequence[str]) -> DataFrame:
+    """Rows before each block of a group, as ``start``, with the blocks in their given order.
+
+    A row's number within its group is its block's ``start`` plus its number within the
+    block, so that no task has to see a whole group.
+    """
+    counts = rows.groupBy(*group, *blocks).count()
+    earlier = Window.partitionBy(*group).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("start", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
+
+
 def width_bucket(order: Column, width: int) -> Column:
     """Monotone bucket of an integer ordering value: ``floor(order / width)``."""
     return F.floor(order / F.lit(width)).cast("bigint")

@@ -8,13 +8,15 @@ or names the reason it was left out.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedworks.functions import json as J
 from feedworks.schemas import CHANGE_OPS, UINT32_MAX
+from feedworks.session import stored
 
 INT64_MAX = (1 << 63) - 1
 
@@ -156,3 +158,52 @@ def quarantine_report(*topics: DataFrame) -> DataFrame:
         .groupBy("topic", "reason")
         .agg(F.count(F.lit(1)).alias("records"))
     )
+
+
+def field_types(value: Column) -> Column:
+    """An array of (``field``, ``type``) for the top-level fields of a JSON object; null for anything else.
+
+    A number is an ``integer`` if it is written without fraction and exponent.
+    """
+    written = F.map_entries(F.from_json(value, "map<string,string>"))
+
+    def digits_only(name: Column) -> Column:
+        # numbers too large for 64 bits are told apart by how they are written
+        same = F.filter(written, lambda e: e["key"] == name)
+        return F.element_at(same, -1)["value"].rlike(r"^-?\d+$")
+
+    def kind(entry: Column) -> Column:
+        name = F.regexp_extract(F.schema_of_variant(entry["value"]), "^[A-Z]+", 0)
+        return (
+            F.when(name == "VOID", "null")
+            .when(name == "BIGINT", "integer")
+            .when(name.isin("DECIMAL", "DOUBLE"), F.when(digits_only(entry["key"]), "integer").otherwise("number"))
+            .otherwise(F.lower(name))
+        )
+
+    entries = F.map_entries(J.object_fields(J.parse_json_object(value)))
+    return F.transform(entries, lambda e: F.struct(e["key"].alias("field"), kind(e).alias("type")))
+
+
+def schema_registry(*topics: DataFrame) -> DataFrame:
+    """Every top-level field and type that the JSON objects of each topic carry.
+
+    One row per topic, field and type, with the number of records, their first and
+    last timestamp, and whether every object of the topic has the field, of any type.
+    Records are cut down to their field names and types before repeats are removed, so
+    values are never shuffled.
+    """
+    shapes = [t.select("topic", "partition", "offset", "timestamp", field_types(F.col("value")).alias("shape")) for t in topics]
+    merged = reduce(DataFrame.unionByName, shapes).filter(F.col("shape").isNotNull())
+    distinct = merged.dropDuplicates(["topic", "partition", "offset"])
+    # a nameless entry per record counts the records of the topic in the same pass
+    record = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("type")))
+    entries = distinct.select("topic", "timestamp", F.inline(F.concat(record, F.col("shape"))))
+    counted = entries.groupBy("topic", "field", "type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    counted = stored(counted, "field-types")
+    totals = counted.filter(F.col("field").isNull()).select("topic", F.col("records").alias("_all"))
+    having = F.sum("records").over(Window.partitionBy("topic", "field"))
+    fields = counted.filter(F.col("field").isNotNull()).withColumn("_having", having).join(totals, "topic")
+    return fields.withColumn("always_present", F.col("_having") == F.col("_all")).drop("_having", "_all")

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.operators import cdc, records, replica
+from feedworks.functions import json as J
+from feedworks.functions.protobuf import message_definition
+from feedworks.operators import cdc, records, replica, topics
 from feedworks.plans.tables import load, stream
-from feedworks.session import work_dir
+from feedworks.session import stored, work_dir
 from feedworks.sources.topics import append_table
 from feedworks.streaming import jobs
 
@@ -170,9 +172,7 @@ def skip_malformed(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_to_table(spark: SparkSession, root: str) -> DataFrame:
     """Change records fitted to the change-log table by name and type."""
-    objects = cdc.distinct_records(_messages(spark, root)).filter(
-        F.try_parse_json(F.col("value")).isNotNull() & F.col("value").rlike(r"^\s*\{")
-    )
+    objects = cdc.distinct_records(_messages(spark, root)).filter(J.parse_json_object(F.col("value")).isNotNull())
     conformed = records.conform_changes(objects)
     return conformed.select(
         "partition", "offset", "accepted", "before_id", "before_message", "after_id", "after_message",
@@ -185,6 +185,41 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     return records.quarantine_report(_messages(spark, root), load(spark, root, "post_messages"))
 
 
+def cdc_lost_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes whose before image does not continue the row's last captured state."""
+    return cdc.lost_changes(cdc.usable_changes(_messages(spark, root)))
+
+
+def cdc_hot_keys(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The busiest keys per source table and day."""
+    return cdc.hot_keys(cdc.usable_changes(_messages(spark, root)), k)
+
+
+def topic_schema_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and types of the records that the change topic and the post topic carry."""
+    return records.schema_registry(_messages(spark, root), load(spark, root, "post_messages"))
+
+
+def cdc_protobuf_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The change topic written again in Protobuf, beside its definition and the records that don't fit it."""
+    out = work_dir(spark, "protobuf-topic")
+    encoded = stored(topics.encode_changes(_messages(spark, root)), "encoded-changes")
+    good = encoded.filter("fits").select(*topics.POSITION, "key", F.col("encoded").alias("value"))
+    good.write.parquet(out + "/topic")
+    encoded.filter(~F.col("fits")).select(*topics.POSITION, "key", "value").write.parquet(out + "/rejected")
+    definition = message_definition("Change", topics.CHANGE_MESSAGE)
+    spark.createDataFrame([(definition,)], "value string").coalesce(1).write.text(out + "/definition")
+    return spark.read.parquet(out + "/topic")
+
+
+def cdc_topic_rebalance(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:
+    """The change topic written again over ``partitions`` even partitions."""
+    out = work_dir(spark, "rebalanced-topic")
+    moved = topics.rebalance(_messages(spark, root), partitions)
+    moved.sortWithinPartitions("topic", "partition", "offset").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # The connector's topic routing: every table of the public schema goes to one topic.
 ROUTE_REGEX = "DockerServer.public.(.*)"
 ROUTE_REPLACEMENT = "demo_data"
@@ -445,3 +480,47 @@ FROM src s FULL OUTER JOIN latest r ON s.table_name = r.table_name AND s.id = r.
 DRIFT_SUMMARY_SQL = f"""
 SELECT table_name, status, CAST(count(*) AS BIGINT) AS keys FROM ({RECONCILE_SQL}) GROUP BY ALL
 """
+
+# Changes whose before image is not the state that the row's last change left.
+LOST_CHANGES_SQL = f"""
+WITH {DECODED_CHANGES_CTE},
+once AS (
+    SELECT DISTINCT source_schema, source_table, id, seq, op, before_message, after_message
+    FROM changes WHERE id IS NOT NULL
+),
+seen AS (
+    SELECT *, lag(seq) OVER w AS previous_seq, lag(op) OVER w AS last_op, lag(after_message) OVER w AS last_message
+    FROM once WINDOW w AS (PARTITION BY source_schema, source_table, id ORDER BY seq)
+),
+states AS (SELECT *, previous_seq IS NULL OR last_op = 'd' AS absent FROM seen)
+SELECT source_schema, source_table, id, seq, op, previous_seq,
+       CASE WHEN NOT absent THEN last_message END AS expected_message, before_message
+FROM states
+WHERE (op IN ('u', 'd') AND (absent OR last_message IS DISTINCT FROM before_message)) OR (op = 'c' AND NOT absent)
+"""
+
+# Top-level fields and types of the JSON objects on both topics.
+SCHEMA_REGISTRY_SQL = """
+WITH records AS (
+    SELECT DISTINCT topic, "partition", "offset", "timestamp", value
+    FROM (SELECT * FROM cdc_messages UNION ALL SELECT * FROM post_messages)
+    WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+),
+fields AS (
+    SELECT topic, "partition", "offset", "timestamp", value, unnest(json_keys(value)) AS field FROM records
+),
+typed AS (
+    SELECT topic, field, "timestamp",
+        CASE json_type(value, '$."' || field || '"')
+            WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+            WHEN 'DOUBLE' THEN 'number' ELSE lower(json_type(value, '$."' || field || '"')) END AS type
+    FROM fields
+),
+counted AS (
+    SELECT topic, field, type, count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+    FROM typed GROUP BY ALL
+)
+SELECT topic, field, type, records, first_seen, last_seen,
+    sum(records) OVER (PARTITION BY topic, field) = (SELECT count(*) FROM records r WHERE r.topic = counted.topic) AS always_present
+FROM counted
+"""

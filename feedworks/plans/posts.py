@@ -8,6 +8,7 @@ under the session's checkpoint root and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from feedworks.functions import json as J
 from feedworks.functions import labels as L
 from feedworks.functions import text as T
-from feedworks.operators import enrich, monitoring, posts, records
+from feedworks.operators import enrich, journeys, monitoring, posts, records, sentiment
 from feedworks.operators.model import Backend, OfflineBackend, call_model
 from feedworks.plans.tables import load, stream
 from feedworks.schemas import DEFAULT_MODEL, POST_FIELDS
@@ -23,6 +24,8 @@ from feedworks.session import work_dir
 from feedworks.sources import topics
 from feedworks.streaming import jobs
 
+log = logging.getLogger(__name__)
+
 POST_TOPIC = "mastodon-topic"
 LABELLED_TOPIC = "mastodon_sentiment"
 DEFAULT_WATCH_START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -350,6 +353,59 @@ def stream_stall_detect(spark: SparkSession, root: str, start: dt.datetime = DEF
     return monitoring.feed_stalls(_statuses(spark, root), load(spark, root, "feeds"), F.lit(start))
 
 
+def feed_liveness(spark: SparkSession, root: str, start: dt.datetime = DEFAULT_WATCH_START) -> DataFrame:
+    """Which configured feeds are silent now, from the statuses read as a stream since ``start``."""
+    out = work_dir(spark, "liveness")
+    jobs.liveness_stream(
+        stream(spark, root, "statuses"), stream(spark, root, "feeds"), F.lit(start), out + "/feeds", out + "/_checkpoint"
+    )
+    return jobs.read_liveness(spark, out + "/feeds", F.lit(start))
+
+
+def post_journey(spark: SparkSession, root: str) -> DataFrame:
+    """Each published post followed through its model calls to the results table."""
+    return journeys.post_journeys(load(spark, root, "listener_posts"), load(spark, root, "label_calls"), _results(spark, root))
+
+
+def labelling_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """How many published posts wait for the model, hour by hour."""
+    return journeys.labelling_backlog(load(spark, root, "listener_posts"), load(spark, root, "label_calls"))
+
+
+def trending_hashtags(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each day's hashtags by the number of accounts that used them."""
+    return monitoring.trending_tags(_statuses(spark, root), k)
+
+
+def label_language_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of posts whose model language label agrees with their own tag."""
+    return monitoring.language_agreement(_results(spark, root), load(spark, root, "listener_posts"))
+
+
+def relabel_failed_posts(spark: SparkSession, root: str, backend: Backend | None = None) -> DataFrame:
+    """The results table written again with new answers where the stored ones are unusable."""
+    out = work_dir(spark, "relabelled")
+    enrich.relabel(_results(spark, root), backend or OfflineBackend()).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def learned_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted sentiment of the posts that the model failed to label.
+
+    The accuracy on labelled posts held out from learning is logged, and stored beside
+    the labelled posts together with that of always giving the most frequent label.
+    """
+    out = work_dir(spark, "learned-sentiment")
+    sentiment.with_sentiment(_results(spark, root)).write.parquet(out + "/posts")
+    known = spark.read.parquet(out + "/posts")
+    labelled, unlabelled = known.filter("label is not null"), known.filter("label is null").drop("label")
+    sentiment.held_out_accuracy(labelled).coalesce(1).write.json(out + "/accuracy")
+    log.info("learned sentiment on held-out posts: %s", spark.read.json(out + "/accuracy").first())
+    if labelled.isEmpty():
+        return unlabelled.select("m_id", F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("confidence"))
+    return sentiment.predict(sentiment.fit(labelled), unlabelled).select("m_id", "predicted", "confidence")
+
+
 # ---- reference SQL (DuckDB, over the input tables registered as views) ----------
 
 # One row per status id with its tag count, language default and application name.
@@ -395,3 +451,98 @@ LANGUAGE_LABEL_SQL = f"SELECT m_id, label_language AS label FROM ({PARSED_LABELS
 SARCASM_LABEL_SQL = f"SELECT m_id, label_sarcasm AS label FROM ({PARSED_LABELS_SQL})"
 CATEGORY_LABEL_SQL = f"SELECT m_id, label_category AS label FROM ({PARSED_LABELS_SQL})"
 APPROPRIATENESS_LABEL_SQL = f"SELECT m_id, label_appropriateness AS label FROM ({PARSED_LABELS_SQL})"
+
+# Each published post with its calls, its first answer and its stored rows.
+POST_JOURNEY_SQL = """
+WITH calls AS (
+    SELECT m_id, count(*) AS calls, min(requested_at) AS first_call_at,
+           min(requested_at + to_milliseconds(latency_ms)) FILTER (WHERE status_code IS NOT NULL) AS answered_at
+    FROM label_calls GROUP BY m_id
+),
+stored AS (SELECT m_id, count(*) AS stored_rows FROM sentiment_results GROUP BY m_id)
+SELECT m_id, posted_at, published_at, first_call_at, answered_at,
+       coalesce(calls, 0) AS calls, coalesce(stored_rows, 0) AS stored_rows,
+       (epoch_us(first_call_at) - epoch_us(published_at)) / 1e6 AS queue_s,
+       (epoch_us(answered_at) - epoch_us(posted_at)) / 1e6 AS total_s
+FROM listener_posts LEFT JOIN calls USING (m_id) LEFT JOIN stored USING (m_id)
+"""
+
+# Posts waiting for their first answer: the line only grows when a post arrives, so
+# each hour's peak is at its start or at an arrival.
+LABELLING_BACKLOG_SQL = """
+WITH answers AS (
+    SELECT m_id, min(requested_at + to_milliseconds(latency_ms)) AS answered_at
+    FROM label_calls WHERE status_code IS NOT NULL GROUP BY m_id
+),
+posts AS (SELECT published_at, answered_at FROM listener_posts LEFT JOIN answers USING (m_id)),
+hours AS (
+    SELECT unnest(generate_series(date_trunc('hour', min(published_at)),
+                                  greatest(max(published_at), max(answered_at)), INTERVAL 1 HOUR)) AS hour
+    FROM posts
+),
+moments AS (
+    SELECT hour, hour AS moment FROM hours
+    UNION SELECT date_trunc('hour', published_at), published_at FROM posts
+),
+lines AS (
+    SELECT hour, moment, count(posts.published_at) AS waiting
+    FROM moments LEFT JOIN posts ON published_at <= moment AND answered_at > moment GROUP BY hour, moment
+),
+peaks AS (
+    SELECT hour, max(waiting) FILTER (WHERE moment = hour) AS waiting_at_start, max(waiting) AS peak_waiting
+    FROM lines GROUP BY hour
+),
+published AS (
+    SELECT date_trunc('hour', published_at) AS hour, count(*) AS published,
+           count(*) FILTER (WHERE answered_at IS NULL) AS never_answered
+    FROM posts GROUP BY ALL
+)
+SELECT hour, coalesce(published, 0) AS published, coalesce(never_answered, 0) AS never_answered, waiting_at_start, peak_waiting
+FROM peaks LEFT JOIN published USING (hour) WHERE published > 0 OR peak_waiting > 0
+"""
+
+# Each day's tags ranked by distinct accounts, ties sharing a rank.
+TRENDING_HASHTAGS_SQL = """
+WITH once AS (SELECT DISTINCT ON (id) id, CAST(created_at AS DATE) AS day, account.acct AS acct, tags FROM statuses),
+uses AS (SELECT DISTINCT id, day, acct, lower(tag.name) AS tag FROM (SELECT id, day, acct, unnest(tags) AS tag FROM once)),
+counted AS (
+    SELECT day, tag, count(DISTINCT acct) AS accounts, count(*) AS statuses
+    FROM uses WHERE tag <> '' GROUP BY day, tag
+),
+ranked AS (SELECT day, rank() OVER (PARTITION BY day ORDER BY accounts DESC) AS rank, tag, accounts, statuses FROM counted)
+SELECT day, CAST(rank AS INTEGER) AS rank, tag, accounts, statuses FROM ranked WHERE rank <= 10
+"""
+
+# Daily agreement of the model's language label with the post's own tag.
+LANGUAGE_AGREEMENT_SQL = """
+WITH results AS (SELECT DISTINCT m_id, created_at, sentiment FROM sentiment_results),
+codes AS (
+    SELECT m_id, CAST(created_at[1:10] AS DATE) AS day, upper(trim(string_split(sentiment, ';')[2])) AS code,
+           upper(string_split(replace(trim(language), '_', '-'), '-')[1]) AS own
+    FROM results LEFT JOIN listener_posts USING (m_id)
+),
+compared AS (
+    SELECT day, CASE WHEN regexp_full_match(code, '[A-Z]{2,3}') THEN code END AS label,
+           CASE WHEN own NOT IN ('', 'UNKNOWN') THEN own END AS tag
+    FROM codes
+),
+days AS (
+    SELECT day, count(*) AS posts, count(*) FILTER (WHERE label IS NOT NULL AND tag IS NOT NULL) AS compared,
+           count(*) FILTER (WHERE label = tag OR (label = 'UA' AND tag = 'UK')) AS agreeing
+    FROM compared GROUP BY day
+)
+SELECT day, posts, compared, agreeing, CASE WHEN compared > 0 THEN agreeing / compared END AS agreement FROM days
+"""
+
+# Each configured feed's last status since 2024-03-01 and its silence at the newest status of any feed.
+FEED_LIVENESS_SQL = """
+WITH seen AS (SELECT feed, received_at FROM statuses WHERE received_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00'),
+now AS (SELECT coalesce(max(received_at), TIMESTAMPTZ '2024-03-01 00:00:00+00') AS now FROM seen),
+last AS (SELECT feed, max(received_at) AS last_seen FROM seen GROUP BY feed),
+silent AS (
+    SELECT feeds.feed, last_seen, stall_timeout_s,
+           (epoch_us(now) - epoch_us(coalesce(last_seen, TIMESTAMPTZ '2024-03-01 00:00:00+00'))) / 1e6 AS silent_s
+    FROM feeds LEFT JOIN last USING (feed), now
+)
+SELECT feed, last_seen, silent_s, silent_s > stall_timeout_s AS stalled FROM silent
+"""

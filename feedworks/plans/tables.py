@@ -23,6 +23,8 @@ SCHEMAS: dict[str, StructType] = {
     "model_replies": struct(
         ("reply_id", L), ("m_id", L), ("requested_at", TS), ("latency_ms", I), ("status_code", I), ("body", S)
     ),
+    "listener_posts": struct(("m_id", L), ("posted_at", TS), ("published_at", TS), ("language", S)),
+    "label_calls": struct(("call_id", L), ("m_id", L), ("requested_at", TS), ("latency_ms", I), ("status_code", I)),
 }
 
 

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -307,6 +307,61 @@ def enrich_stream(
     return run_stream(writer, available_now)
 
 
+def is_complete(spark, folder: str) -> bool:
+    """Whether a batch folder was written to its end, which its success marker tells."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
+def labelled_topic_stream(
+    records: DataFrame, backend: Backend, answers_root: str, topic_root: str, topic: str, checkpoint: str,
+    transport: str = "files", available_now: bool = True,
+) -> StreamingQuery:
+    """Label each batch of post records and publish it, once labelled, to a topic.
+
+    Answers are stored before they are published. A batch that is retried after a
+    failure publishes its stored answers, so the model is not asked again and every
+    record gets the place in the topic that it had before.
+    """
+
+    def push(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not is_complete(spark, batch_path(answers_root, batch_id)):
+            write_batch(enrich_posts(unanswered(batch, answers_root, batch_id), backend), answers_root, batch_id)
+        if transport == "kafka" or not is_complete(spark, batch_path(topic_root, batch_id)):
+            publish_batch(spark.read.parquet(batch_path(answers_root, batch_id)), topic_root, topic, batch_id, transport)
+
+    writer = records.writeStream.foreachBatch(push).option("checkpointLocation", checkpoint)
+    return run_stream(writer, available_now)
+
+
+def liveness_stream(statuses: DataFrame, watched: DataFrame, start: Column, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep each feed's last receive time from ``start`` on, for feeds that deliver and feeds to watch.
+
+    The stream of feeds to watch, ``watched``, gives each of them its state before it
+    delivers anything. State is one row per feed; each batch stores all of it.
+    """
+    arrivals = statuses.filter(F.col("received_at") >= start).select("feed", "received_at", F.lit(None).cast("int").alias("timeout_s"))
+    waiting = watched.select("feed", F.lit(None).cast("timestamp"), "stall_timeout_s")
+    seen = arrivals.union(waiting).groupBy("feed").agg(F.max("received_at").alias("last_seen"), F.max("timeout_s").alias("timeout_s"))
+
+    def push(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, root, batch_id)
+
+    writer = seen.writeStream.outputMode("complete").foreachBatch(push).option("checkpointLocation", checkpoint)
+    return run_stream(writer, available_now)
+
+
+def read_liveness(spark, root: str, start: Column) -> DataFrame:
+    """Each watched feed's last status and silence, as of the newest status of any feed."""
+    states = spark.read.schema("feed string, last_seen timestamp, timeout_s int, batch_id long").parquet(root)
+    last = states.groupBy("feed").agg(F.max_by(F.struct("last_seen", "timeout_s"), "batch_id").alias("_s")).select("feed", "_s.*")
+    now = F.coalesce(F.max("last_seen").over(Window.partitionBy()), start)
+    silent = (F.unix_micros(now) - F.unix_micros(F.coalesce("last_seen", start))) / 1e6
+    timed = last.withColumn("silent_s", silent).filter(F.col("timeout_s").isNotNull())
+    return timed.select("feed", "last_seen", "silent_s", (F.col("silent_s") > F.col("timeout_s")).alias("stalled"))
+
+
 def watermarked(statuses: DataFrame, time_col: str = "created_at", delay: str = "0 seconds") -> DataFrame:
     """Declare event time with an allowed lateness; a stateless query still passes late rows."""
     return statuses.withWatermark(time_col, delay)
@@ -391,6 +446,6 @@ def stall_alerts(statuses: DataFrame, feeds: DataFrame, watched: DataFrame | Non
 
 __all__ = [
     "change_log_stream", "replicate_stream", "write_replica_tables", "read_change_log", "fanout_stream", "upsert_stream", "read_upserted", "compact_upserts",
-    "results_stream", "publish_stream", "enrich_stream", "watermarked", "status_stream", "read_statuses_once", "read_positions",
+    "results_stream", "publish_stream", "enrich_stream", "labelled_topic_stream", "liveness_stream", "read_liveness", "watermarked", "status_stream", "read_statuses_once", "read_positions",
     "read_hourly_counts", "stall_alerts", "CHANGE_LOG_SELECT",
 ]

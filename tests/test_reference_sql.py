@@ -24,6 +24,13 @@ CASES = [
     (cdc.latest_by_key, cdc.REPLICA_LATEST_SQL),
     (cdc.replica_reconcile, cdc.RECONCILE_SQL),
     (cdc.replica_drift_summary, cdc.DRIFT_SUMMARY_SQL),
+    (cdc.cdc_lost_changes, cdc.LOST_CHANGES_SQL),
+    (cdc.topic_schema_registry, cdc.SCHEMA_REGISTRY_SQL),
+    (posts.post_journey, posts.POST_JOURNEY_SQL),
+    (posts.labelling_backlog, posts.LABELLING_BACKLOG_SQL),
+    (posts.trending_hashtags, posts.TRENDING_HASHTAGS_SQL),
+    (posts.label_language_agreement, posts.LANGUAGE_AGREEMENT_SQL),
+    (posts.feed_liveness, posts.FEED_LIVENESS_SQL),
     (posts.tag_count, posts.TAG_COUNT_SQL),
     (posts.language_default, posts.LANGUAGE_DEFAULT_SQL),
     (posts.app_name, posts.APP_NAME_SQL),
