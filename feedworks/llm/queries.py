@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.llm import language, mixing, nearest, packing, passages, quality, sharding, simhash, sketches, suffixes
+from feedworks.llm import language, mixing, nearest, packing, passages, quality, sharding, simhash, sketches, suffixes, whitening
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +93,30 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 20 words that occurred before."""
     kept = passages.drop_repeated_passages(documents(spark, folder), width=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Whitened coordinates of every usable embedding, one row per main axis, with how well the whitening holds."""
+    rounded = whitening.whole_numbers(F.col("embedding")).alias("x")
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", rounded).where("x is not null")
+    fitted = whitening.fit_whitening(vectors, "x", k)
+    if fitted is None:
+        return vectors.selectExpr(
+            "vec_id", "0 component", "0L n", "0L deviation", "0D whitened", "0D explained", "0D identity_error"
+        ).where("false")
+    model, error = fitted
+    shares = [float(v / model.total) if model.total else None for v in model.variances]
+    axes = vectors.select(
+        "vec_id",
+        whitening.squared_distance(model, F.col("x")).alias("deviation"),
+        F.posexplode(whitening.whitened(model, F.col("x"))).alias("place", "whitened"),
+    )
+    return axes.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(shares).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
