@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.llm import language, mixing, nearest, packing, passages, quality, sharding, simhash, sketches, suffixes, whitening
+from feedworks.llm import language, mixing, nearest, packing, passages, quality, sharding, simhash, sketches, spelling, suffixes, whitening
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,3 +120,23 @@ def whiten_embeddings(spark: SparkSession, folder: str, k: int = 4) -> DataFrame
         F.get(F.lit(shares).cast("array<double>"), F.col("place")).alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def with_typing_errors(docs: DataFrame, every: int = 199) -> DataFrame:
+    """(``word``) for every run of letters in ``docs``; about one in ``every`` loses a letter, as if mistyped.
+
+    A checksum of document and word picks which ones and the letter. Only A-Z are lower-cased.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    runs = F.regexp_extract_all(F.translate("text", upper, upper.lower()), F.lit("([a-z\u00C0-\u00FF]+)"), F.lit(1))
+    words = docs.select(F.col("doc_id").cast("string").alias("doc"), F.explode(runs).alias("run"))
+    code = F.crc32(F.concat(F.coalesce("doc", F.lit("")), F.lit(":"), F.col("run")).cast("binary"))
+    words = words.withColumn("code", code)
+    place = (F.col("code") % F.length("run")).cast("int")
+    shorter = F.concat(F.substring("run", F.lit(1), place), F.substring("run", place + 2, F.length("run")))
+    return words.select(F.when(F.col("code") % every == 0, shorter).otherwise(F.col("run")).alias("word"))
+
+
+def group_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words of all documents, with the near word and the root that each may be a misspelling of."""
+    return spelling.group_variants(spelling.count_words(with_typing_errors(documents(spark, folder))))
