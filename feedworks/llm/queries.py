@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.llm import language, mixing, nearest, packing, passages, quality, sharding, simhash, sketches, spelling, suffixes, whitening
+from feedworks.llm import language, main_text, mixing, nearest, packing, passages, quality, sharding, simhash, sketches, spelling, suffixes, whitening
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,3 +140,10 @@ def with_typing_errors(docs: DataFrame, every: int = 199) -> DataFrame:
 def group_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent words of all documents, with the near word and the root that each may be a misspelling of."""
     return spelling.group_variants(spelling.count_words(with_typing_errors(documents(spark, folder))))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    text = main_text.main_text(main_text.fit_main_text(pages), F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text"))

@@ -103,8 +103,10 @@ def near_words(counts: DataFrame, index_words: int = INDEX_WORDS) -> DataFrame:
     entries = entries.join(crowded, ["way", "half"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     entries = entries.withColumn("mine", F.pmod(F.xxhash64("text"), F.col("parts")).cast("int"))
     dealt = entries.select("way", "half", "text", "n", F.explode(F.expr(PLACES)).alias("place"))
-    dealt = dealt.select("way", "half", "place.*", "text", "n").repartition("way", "half", "part")
-    dealt = dealt.sortWithinPartitions("way", "half", "part")
+    dealt = dealt.select("way", "half", "place.*", "text", "n")
+    # searching costs far more than its few bytes suggest, so the number of tasks follows the words
+    tasks = -(-counts.count() // index_words) or 1
+    dealt = dealt.repartition(tasks, "way", "half", "part").sortWithinPartitions("way", "half", "part")
     return dealt.mapInArrow(search, "word string, near string, near_n long").distinct()
 
 
