@@ -186,5 +186,5 @@ def whiten(
     """
     rounded = whole_numbers(F.col(vector_col), scale)
     fitted = fit_whitening(vectors.select(rounded.alias("x")), "x", k)
-    found = F.lit(None).cast("array<double>") if fitted is None else whitened(fitted[0], rounded)
+    found = F.lit(None).cast("array<double>") if fitted is None else F.when(rounded.isNotNull(), whitened(fitted[0], rounded))
     return vectors.withColumn(out_col, found)
