@@ -69,14 +69,15 @@ def kept_blocks(page: Outline, scores: list[float]) -> list[bool]:
 
 
 def sample_words(html: DataFrame, html_col: str, pages: int) -> list[str]:
-    """The words of at most ``pages`` pages, picked by a hash of their content, 200 of each."""
+    """Up to 200 words of each of about ``pages`` pages, drawn at random."""
 
     @F.pandas_udf("string")
     def words(rows: pd.Series) -> pd.Series:
         return rows.map(lambda h: " ".join(" ".join(Outline(h).texts).split()[-300:-100]))
 
-    text = F.substring(html_col, 1, 100_000)
-    picked = html.where(F.length(html_col) > 0).orderBy(F.xxhash64(html_col)).limit(pages).select(words(text).alias("words"))
+    filled = html.where(F.length(html_col) > 0)
+    drawn = filled.sample(min(1.0, pages / max(filled.count(), 1)), seed=1)
+    picked = drawn.select(words(F.substring(html_col, 1, 100_000)).alias("words"))
     return " ".join(sorted(row["words"] for row in picked.collect())).split() or ["text"]
 
 
