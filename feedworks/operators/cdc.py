@@ -136,28 +136,44 @@ def usable_changes(
     return changes.withColumn("id", F.coalesce(F.col("after_id"), F.col("before_id")))
 
 
-def change_log(messages: DataFrame) -> DataFrame:
-    """The flat change log: every loadable record once per topic position.
-
-    A change published again at a new offset stays as a second row; a
-    redelivery at the same offset is one row. Every source table is kept.
-    """
-    changes = decode_changes(distinct_records(drop_tombstones(messages)))
-    ts_ok = ~F.col("_ts_present") | F.coalesce(F.col("ts_ms") >= 0, F.lit(False))
-    return changes.filter(F.col("loadable") & ts_ok).select(*CHANGE_LOG_SELECT)
-
-
 CHANGE_LOG_SELECT = [
     "partition", "offset", "before_id", "before_message", "after_id", "after_message",
     "source_table", "ts_ms", "op", "seq",
 ]
 
 
-def change_log_rejects(messages: DataFrame) -> DataFrame:
-    """Non-tombstone records that cannot be loaded, with their raw value kept."""
+def sorted_records(messages: DataFrame) -> DataFrame:
+    """Every non-tombstone record once per topic position, decoded once and told apart by ``loaded``.
+
+    Records that fit the change log carry its columns, ``source_schema`` and ``usable``.
+    The others keep their record as they came, in ``raw``.
+    """
     changes = decode_changes(distinct_records(drop_tombstones(messages)))
     ts_ok = ~F.col("_ts_present") | F.coalesce(F.col("ts_ms") >= 0, F.lit(False))
-    return changes.filter(~(F.col("loadable") & ts_ok)).select("topic", "partition", "offset", "timestamp", "key", "value")
+    loaded = F.col("loadable") & ts_ok
+    raw = F.when(~loaded, F.struct("topic", "timestamp", "key", "value")).alias("raw")
+    return changes.select(*CHANGE_LOG_SELECT, "source_schema", "usable", loaded.alias("loaded"), raw)
+
+
+def loaded_records(records: DataFrame) -> DataFrame:
+    """The change log's part of ``sorted_records``."""
+    return records.filter("loaded").select(*CHANGE_LOG_SELECT)
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records of ``sorted_records`` that cannot be loaded, with their raw value."""
+    return records.filter("not loaded").select(
+        "raw.topic", "partition", "offset", "raw.timestamp", "raw.key", "raw.value"
+    )
+
+
+def change_log(messages: DataFrame) -> DataFrame:
+    """The flat change log: every loadable record once per topic position.
+
+    A change published again at a new offset stays as a second row; a
+    redelivery at the same offset is one row. Every source table is kept.
+    """
+    return loaded_records(sorted_records(messages))
 
 
 def table_view(log: DataFrame, table: str) -> DataFrame:

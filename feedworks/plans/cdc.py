@@ -75,13 +75,14 @@ def change_log_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdc_log_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Load the change topic into the append-only change log; rejects kept apart."""
+    """Load the change topic into the append-only change log; rejects kept apart.
+
+    Both are written in one pass over the topic, in folders of their own.
+    """
     out = work_dir(spark, "change-log")
-    messages = _messages(spark, root)
-    log = cdc.change_log(messages).withColumn("log_part", F.col("source_table"))
-    append_table(log, out + "/log", partition_by=["log_part"])
-    append_table(cdc.change_log_rejects(messages), out + "/rejected")
-    return spark.read.parquet(out + "/log").select(*cdc.CHANGE_LOG_SELECT)
+    records = cdc.sorted_records(_messages(spark, root)).withColumn("log_part", F.col("source_table"))
+    append_table(records, out, partition_by=["loaded", "log_part"])
+    return cdc.loaded_records(spark.read.schema(records.schema).parquet(out))
 
 
 def cdc_table_view(spark: SparkSession, root: str, table: str = "demo_table1") -> DataFrame:
@@ -91,18 +92,22 @@ def cdc_table_view(spark: SparkSession, root: str, table: str = "demo_table1") -
     )
 
 
-def cdc_replicate(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = 256) -> DataFrame:
+def cdc_replicate(
+    spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = 256, compact_every: int = 16
+) -> DataFrame:
     """The whole replication job as a checkpointed stream over the change topic.
 
     Each micro-batch quarantines unloadable records, appends to the change log
     and writes its winning change per key; the latest-row table of each
     source table is then the collapse of those winners, deletes applied.
     Called again with the same ``out`` folder, the job loads only what has
-    arrived since; by default each call has a new folder.
+    arrived since; by default each call has a new folder. After every
+    ``compact_every`` batches their winners are merged into one table, so that
+    the collapse reads it and the few newer batches, however long the job has run.
     """
     out = out or work_dir(spark, "replicate")
     topic = stream(spark, root, "cdc_messages", maxFilesPerTrigger=str(files_per_batch))
-    jobs.replicate_stream(topic, out, DEMO_TABLES)
+    jobs.replicate_stream(topic, out, DEMO_TABLES, compact_every=compact_every)
     return jobs.write_replica_tables(spark, out)
 
 

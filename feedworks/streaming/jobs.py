@@ -27,6 +27,9 @@ from feedworks.operators.cdc import (
     distinct_records,
     drop_tombstones,
     latest_by_key,
+    loaded_records,
+    rejected_records,
+    sorted_records,
     table_view,
 )
 from feedworks.operators.enrich import RESULT_COLUMNS, enrich_posts, result_rows
@@ -137,6 +140,7 @@ def fanout_stream(
     return run_stream(writer, available_now)
 
 
+UPSERT_SCHEMA = "table_name string, id long, op string, message string, seq long"
 UPSERT_COLUMNS = ["table_name", "id", "op", "message", "seq"]
 
 
@@ -150,12 +154,12 @@ def upsert_stream(
     """Keep latest-row tables current: each batch's winners per key, delete markers kept.
 
     A batch writes only its own winning change per (table, id). Readers
-    collapse across batches with ``read_upserted``; compaction rewrites the
-    same collapse to a new folder.
+    collapse across batches with ``read_upserted``; ``compact_upserts`` merges
+    the batches written so far.
     """
 
     def push(batch: DataFrame, batch_id: int) -> None:
-        winners = _batch_winners(batch, tables)
+        winners = _batch_winners(decode_changes(drop_tombstones(batch)), tables)
         write_batch(winners, target_root, batch_id)
 
     writer = messages.writeStream.foreachBatch(push).option("checkpointLocation", checkpoint)
@@ -167,28 +171,63 @@ def collapse_upserts(markers: DataFrame) -> DataFrame:
     return latest_by_key(markers.select(*UPSERT_COLUMNS), ["table_name", "id"], ["seq"])
 
 
-def read_upserted(spark, target_root: str) -> DataFrame:
+def live_rows(markers: DataFrame) -> DataFrame:
     """What readers see: one row per live key, the highest-seq change deciding."""
-    markers = spark.read.parquet(target_root)
     return collapse_upserts(markers).filter(F.col("op") != "d").select("table_name", "id", "message")
 
 
-def compact_upserts(spark, target_root: str, compacted_root: str) -> None:
-    """Rewrite the per-batch upserts to one collapsed table in a new folder."""
-    collapse_upserts(spark.read.parquet(target_root)).repartition("table_name", "id").write.mode(
-        "errorifexists"
-    ).parquet(compacted_root)
+def numbered_folders(spark, root: str, name: str) -> dict[int, str]:
+    """The folders ``name=N`` under ``root`` that were written to their end, by N."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(root, f"{name}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+    paths = [status.getPath().getParent() for status in found or []]
+    return {int(path.getName().split("=")[1]): path.toString() for path in paths}
+
+
+def upsert_markers(spark, target_root: str, before: int | None = None) -> DataFrame:
+    """Each key's last changes: the newest compacted table and the batches written after it.
+
+    ``before`` leaves out what batch ``before`` and later ones compacted.
+    """
+    batches = numbered_folders(spark, target_root, "batch_id")
+    compacted = numbered_folders(spark, compacted_path(target_root), "upto")
+    upto = max((n for n in compacted if before is None or n < before), default=-1)
+    paths = [path for n, path in sorted(batches.items()) if n > upto] + ([compacted[upto]] if upto >= 0 else [])
+    reader = spark.read.schema(UPSERT_SCHEMA)
+    return reader.parquet(*paths) if paths else spark.createDataFrame([], UPSERT_SCHEMA)
+
 
+def compacted_path(target_root: str) -> str:
+    return target_root.rstrip("/") + "-compacted"
 
-def _batch_winners(batch: DataFrame, tables: Sequence[str]) -> DataFrame:
+
+def read_upserted(spark, target_root: str) -> DataFrame:
+    """The latest-row tables that the upserts under ``target_root`` make up, one row per live key."""
+    return live_rows(upsert_markers(spark, target_root))
+
+
+def compact_upserts(spark, target_root: str, batch_id: int | None = None) -> None:
+    """Merge all upserts up to ``batch_id``, by default the newest, into one table beside them.
+
+    Reads then take that table and newer batches only. Delete markers stay, so an older
+    change that arrives later can't bring a row back. A repeated call replaces its own table.
+    """
+    if batch_id is None:
+        batch_id = max(numbered_folders(spark, target_root, "batch_id"), default=-1)
+    merged = collapse_upserts(upsert_markers(spark, target_root, before=batch_id))
+    merged = merged.repartitionByRange("table_name", "id").sortWithinPartitions("table_name", "id")
+    merged.write.mode("overwrite").parquet(os.path.join(compacted_path(target_root), f"upto={batch_id}"))
+
+
+def _batch_winners(changes: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The last change per key among usable ``changes`` of ``tables``."""
     # Repeats share their log position, so the collapse by seq absorbs them.
-    changes = decode_changes(drop_tombstones(batch)).filter("usable")
-    changes = changes.filter(
+    changes = changes.filter("usable").filter(
         F.concat_ws(".", "source_schema", "source_table").isin(list(tables)) & F.col("source_schema").isNotNull()
-    ).withColumn("id", F.coalesce("after_id", "before_id"))
+    )
     return latest_by_key(
         changes.select(
-            F.col("source_table").alias("table_name"), "id", "op",
+            F.col("source_table").alias("table_name"), F.coalesce("after_id", "before_id").alias("id"), "op",
             F.when(F.col("op") != "d", F.col("after_message")).alias("message"), "seq",
         ),
         ["table_name", "id"], ["seq"],
@@ -200,25 +239,29 @@ def replicate_stream(
     root: str,
     tables: Sequence[str] = ("public.demo_table1", "public.demo_table2"),
     available_now: bool = True,
+    compact_every: int = 16,
 ) -> StreamingQuery:
     """The replication job: quarantine, change log and per-key winners for each micro-batch.
 
     Under ``root``: ``quarantine`` (unloadable non-tombstone records, raw),
     ``log`` (the flat change log, partitioned by source table), ``upserts``
-    (each batch's last change per key, delete markers kept) and the stream's
+    (each batch's last change per key, delete markers kept), ``upserts-compacted`` (the
+    same merged after every ``compact_every`` batches) and the stream's
     ``_checkpoint``. Every write replaces its own batch folder, so a restart
     after a failure neither loses nor doubles a batch.
     """
-    from feedworks.operators.cdc import change_log_rejects
+    upserts = os.path.join(root, "upserts")
 
     def push(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        records = sorted_records(batch).persist()  # decoded once for three outputs
         try:
-            write_batch(change_log_rejects(batch), os.path.join(root, "quarantine"), batch_id)
-            write_log(change_log(batch), os.path.join(root, "log"), batch_id)
-            write_batch(_batch_winners(batch, tables), os.path.join(root, "upserts"), batch_id)
+            write_batch(rejected_records(records), os.path.join(root, "quarantine"), batch_id)
+            write_log(loaded_records(records), os.path.join(root, "log"), batch_id)
+            write_batch(_batch_winners(records, tables), upserts, batch_id)
         finally:
-            batch.unpersist()
+            records.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            compact_upserts(batch.sparkSession, upserts, batch_id)
 
     writer = messages.writeStream.foreachBatch(push).option("checkpointLocation", os.path.join(root, "_checkpoint"))
     return run_stream(writer, available_now)

@@ -134,7 +134,7 @@ def test_change_log_keeps_republished_changes_and_rejects_junk(spark):
     positions = sorted((r.partition, r.offset) for r in log.collect())
     assert (1, 1) in positions and (1, 2) in positions and (0, 2) in positions
     assert positions.count((1, 1)) == 1
-    rejected = sorted((r.partition, r.offset) for r in cdc.change_log_rejects(topic).collect())
+    rejected = sorted((r.partition, r.offset) for r in cdc.rejected_records(cdc.sorted_records(topic)).collect())
     assert rejected == [(1, 3), (1, 4), (1, 5)]
     assert len(positions) + len(rejected) == len({(r[1], r[2]) for r in sample_topic() if r[5] is not None})
 

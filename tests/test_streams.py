@@ -93,8 +93,22 @@ def test_replication_takes_up_new_files_where_it_stopped(spark, small_dir, tmp_p
     log, whole = jobs.read_change_log(spark, out + "/log"), cdc.cdc_log_sink(spark, small_dir)
     assert sorted(map(str, log.collect())) == sorted(map(str, whole.collect()))
 
-    jobs.compact_upserts(spark, out + "/upserts", out + "/compacted")
-    assert sorted(jobs.read_upserted(spark, out + "/compacted").collect()) == sorted(parts)
+    jobs.compact_upserts(spark, out + "/upserts")
+    assert sorted(jobs.read_upserted(spark, out + "/upserts").collect()) == sorted(parts)
+
+
+def test_replica_reads_only_the_compacted_table_and_newer_batches(spark, small_dir, tmp_path):
+    root, out = str(tmp_path), str(tmp_path / "out")
+    messages = spark.read.parquet(os.path.join(small_dir, "cdc_messages.parquet"))
+    messages.repartition(8).write.parquet(os.path.join(root, "cdc_messages.parquet"))
+    found = cdc.cdc_replicate(spark, root, out, files_per_batch=1, compact_every=3)
+    assert sorted(found.collect()) == sorted(cdc.cdc_replicate(spark, small_dir).collect())
+
+    read = jobs.upsert_markers(spark, out + "/upserts").inputFiles()
+    assert {path.split("/")[-2] for path in read} == {"upto=5", "batch_id=6", "batch_id=7"}
+    # a batch that is tried again builds on the compaction before its own
+    jobs.compact_upserts(spark, out + "/upserts", 5)
+    assert sorted(jobs.read_upserted(spark, out + "/upserts").collect()) == sorted(found.collect())
 
 
 def test_labelling_takes_up_new_statuses_where_it_stopped(spark, small_dir, tmp_path):
