@@ -83,7 +83,7 @@ def word_count(text: Column) -> Column:
 
 def tag_count(tags: Column) -> Column:
     """Number of entries in the server's tag list; 0 when the list is null."""
-    return F.coalesce(F.size(tags), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(tags), F.lit(0)).cast("int")
 
 
 def language_default(language: Column) -> Column:

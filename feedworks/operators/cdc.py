@@ -21,6 +21,7 @@ from feedworks.functions import json as J
 from feedworks.functions.text import epoch_millis_date
 from feedworks.operators.ordering import width_bucket, with_next, with_previous
 from feedworks.schemas import CHANGE_OPS, UINT32_MAX
+from feedworks.session import stored
 
 # The two replicated source tables, as schema.table names.
 DEMO_TABLES = ["public.demo_table1", "public.demo_table2"]
@@ -246,6 +247,7 @@ def row_history(changes: DataFrame, seq_width: int = LSN_BUCKET_WIDTH) -> DataFr
     very busy key is spread over many tasks instead of one.
     """
     one = changes.select("source_table", "id", "seq", "op", "after_message").dropDuplicates(["seq"])
+    one = stored(one, "changes")  # decoded once for the versions and for the bucket borders
     nxt = with_next(one, ["source_table", "id"], "seq", width_bucket(F.col("seq"), seq_width))
     return nxt.filter(F.col("op") != "d").select(
         F.col("source_table").alias("table_name"), "id",
@@ -270,7 +272,7 @@ def lost_changes(changes: DataFrame, seq_width: int = LSN_BUCKET_WIDTH) -> DataF
     """
     columns = ["source_schema", "source_table", "id", "seq", "op", "before_message", "after_message"]
     row = ["source_schema", "source_table", "id"]
-    one = captured_rows(changes.select(*columns))
+    one = stored(captured_rows(changes.select(*columns)), "changes")
     seen = with_previous(one, row, "seq", width_bucket(F.col("seq"), seq_width), ["op", "after_message"])
     exists = F.coalesce(F.col("prev_op") != "d", F.lit(False))
     expected = F.when(exists, F.col("prev_after_message"))

@@ -70,6 +70,14 @@ def model_requests(posts: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
     ).withColumn("request", request_body(F.col("prompt"), model))
 
 
+def over_tasks(requests: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``requests`` dealt evenly over ``tasks``, by default two for each core of the cluster.
+
+    Calls are slow and rows small, so the number of tasks can't follow the bytes.
+    """
+    return requests.repartition(tasks or 2 * requests.sparkSession.sparkContext.defaultParallelism)
+
+
 def enrich_records(replies: DataFrame) -> DataFrame:
     """Records with the cleaned answer set as ``sentiment`` in their JSON value.
 
@@ -87,7 +95,7 @@ def enrich_posts(
     model: str = DEFAULT_MODEL,
     on_error: str = "fail",
     concurrency: int = 4,
-    tasks: int = 32,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Distinct post records with text, enriched: (partition, offset, m_id, value, sentiment).
 
@@ -97,8 +105,7 @@ def enrich_posts(
     """
     kept = with_text_field(distinct_positions(records))
     kept = kept.withColumn("m_id", J.json_int(J.parse_json_object(F.col("value")), "m_id"))
-    # calls are slow and rows small: tasks are set by number, not by bytes
-    reqs = model_requests(kept.select(*POSITION, "m_id", "value", "mastodon_text"), model).repartition(tasks)
+    reqs = over_tasks(model_requests(kept.select(*POSITION, "m_id", "value", "mastodon_text"), model), tasks)
     replies = call_model(reqs, backend, keep=("partition", "offset", "m_id", "value"), on_error=on_error,
                          concurrency=concurrency)
     return enrich_records(replies).select(*POSITION, "m_id", "value", F.col("sentiment_answer").alias("sentiment"))
@@ -111,7 +118,7 @@ def failed_results(results: DataFrame) -> DataFrame:
 
 
 def relabel(
-    results: DataFrame, backend: Backend, model: str = DEFAULT_MODEL, concurrency: int = 4, tasks: int = 32
+    results: DataFrame, backend: Backend, model: str = DEFAULT_MODEL, concurrency: int = 4, tasks: int | None = None
 ) -> DataFrame:
     """One row per stored post, answers that failed replaced by new ones, with ``resent``.
 
@@ -119,7 +126,7 @@ def relabel(
     A new answer that is no better leaves the stored one.
     """
     failed = failed_results(results).select("m_id", "mastodon_text")
-    requests = model_requests(failed, model).repartition(tasks)
+    requests = over_tasks(model_requests(failed, model), tasks)
     replies = call_model(requests, backend, keep=("m_id",), on_error="null", concurrency=concurrency)
     answers = stored(replies.select("m_id", clean_response(F.col("body")).alias("_new"), F.lit(True).alias("_sent")), "new-answers")
     joined = results.dropDuplicates(["m_id"]).join(answers, "m_id", "left")

@@ -159,12 +159,11 @@ def feed_stalls(
     stall from ``start``. The previous receive time is looked up per (feed,
     hour), so one very busy feed is spread over many tasks.
     """
-    times = statuses.select("feed", F.col("received_at").alias("t"), F.lit(False).alias("is_start")).filter(
-        F.col("t") >= start
-    )
-    starts = feeds.select("feed", start.alias("t"), F.lit(True).alias("is_start"))
     # Repeated receive times add gaps of zero and never a stall, so one copy suffices.
-    points = times.dropDuplicates(["feed", "t"]).unionByName(starts)
+    times = statuses.select("feed", F.col("received_at").alias("t")).filter(F.col("t") >= start).distinct()
+    times = stored(times, "receive-times").withColumn("is_start", F.lit(False))
+    starts = feeds.select("feed", start.alias("t"), F.lit(True).alias("is_start"))
+    points = times.unionByName(starts)
     points = points.groupBy("feed", "t").agg(F.max("is_start").alias("is_start"))
     prev = with_previous(points, ["feed"], "t", time_bucket(F.col("t"), bucket_seconds), ["is_start"])
     timeouts = feeds.select("feed", "stall_timeout_s")
@@ -177,7 +176,7 @@ def feed_stalls(
     )
     # A feed that never delivered stalls once, timed from the start.
     silent = (
-        feeds.join(statuses.filter(F.col("received_at") >= start).select("feed").distinct(), "feed", "left_anti")
+        feeds.join(times.select("feed").distinct(), "feed", "left_anti")
         .select("feed", F.lit(None).cast("timestamp").alias("last_seen"),
                 (start + F.make_dt_interval(secs=F.col("stall_timeout_s"))).alias("stalled_at"))
     )

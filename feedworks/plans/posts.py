@@ -121,15 +121,14 @@ def json_encode(spark: SparkSession, root: str) -> DataFrame:
 def post_ingest(spark: SparkSession, root: str, quiet: bool = True) -> DataFrame:
     """The listener job: every status row flattened and published as JSON to the post topic.
 
-    A repeated delivery is published again. Unless ``quiet``, a preview line is
-    printed for every post, a partition at a time. Returns the topic read back, parsed.
+    A repeated delivery is published again. Unless ``quiet``, every post's preview line is
+    written as text to a folder beside the topic. Returns the topic read back, parsed.
     """
     out = work_dir(spark, "post-topic")
     flat = posts.post_records(_statuses(spark, root), load(spark, root, "feeds"), F.col("received_at"))
     if not quiet:
         lines = flat.select(T.preview_line(F.col("username"), F.col("language"), F.col("mastodon_text")).alias("line"))
-        for row in lines.toLocalIterator():
-            print(row["line"])
+        lines.write.text(out + "-preview")
     topics.write_topic(flat.select(posts.post_json(flat).alias("value")), out, POST_TOPIC)
     published = topics.read_topic(spark, out, POST_TOPIC)
     v = F.col("_v")
@@ -185,15 +184,15 @@ def drop_empty_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Post records appended to the results table; records that fail are stored apart."""
+    """Post records appended to the results table; records that fail are stored apart.
+
+    Both are written in one pass over the topic, in folders of their own.
+    """
     out = work_dir(spark, "results")
-    rows = enrich.result_rows(enrich.distinct_positions(_post_messages(spark, root))).persist()
-    try:
-        topics.append_table(rows.filter("loaded").select("partition", "offset", *enrich.RESULT_COLUMNS), out + "/table")
-        topics.append_table(rows.filter(~F.col("loaded")).select("partition", "offset", "value"), out + "/rejected")
-    finally:
-        rows.unpersist()
-    return spark.read.parquet(out + "/table")
+    rows = enrich.result_rows(enrich.distinct_positions(_post_messages(spark, root)))
+    rows = rows.select("partition", "offset", *enrich.RESULT_COLUMNS, F.when(~F.col("loaded"), F.col("value")).alias("value"), "loaded")
+    topics.append_table(rows, out, partition_by=["loaded"])
+    return spark.read.schema(rows.schema).parquet(out).filter("loaded").select("partition", "offset", *enrich.RESULT_COLUMNS)
 
 
 def model_view(spark: SparkSession, root: str, name: str = "sentiment_results_v") -> DataFrame:
@@ -213,14 +212,14 @@ def build_prompt(spark: SparkSession, root: str, model: str = DEFAULT_MODEL) ->
 
 
 def llm_generate(
-    spark: SparkSession, root: str, backend: Backend | None = None, on_error: str = "fail"
+    spark: SparkSession, root: str, backend: Backend | None = None, on_error: str = "fail", tasks: int | None = None
 ) -> DataFrame:
-    """One model call per request, replies stored before they are read."""
+    """One model call per request, replies stored before they are read; ``tasks`` call at the same time."""
     out = work_dir(spark, "replies")
     decoded = enrich.decode_posts(enrich.distinct_positions(_post_messages(spark, root)))
     kept = enrich.drop_empty_text(decoded).select("partition", "offset", "m_id", "mastodon_text")
     reqs = enrich.model_requests(kept)
-    replies = call_model(reqs.repartition(32), backend or OfflineBackend(), on_error=on_error)
+    replies = call_model(enrich.over_tasks(reqs, tasks), backend or OfflineBackend(), on_error=on_error)
     replies.write.parquet(out)
     return spark.read.parquet(out)
 

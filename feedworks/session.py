@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: Paths that ``stored`` wrote inside the innermost ``temporary_tables`` block.
+_TABLES: ContextVar[list[str] | None] = ContextVar("tables", default=None)
+
+
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "feedworks") -> SparkSession:
     """A session for laptops and tests: UTC clock, adaptive execution, no web UI."""
     return (
@@ -55,6 +62,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read the files: lineage ends here, a lost executor costs nothing
     before this point, and the planner knows the table's size, so it broadcasts
     small tables and shuffles large ones. The shuffles behind it leave the disks.
+    The table stays until the ``temporary_tables`` block around the call ends, or for good.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
@@ -64,4 +72,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
+    tables = _TABLES.get()
+    if tables is not None:
+        tables.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` wrote inside this block when it ends.
+
+    Results are computed late and read those tables, so write what is to stay inside the
+    block, to a path of your own.
+    """
+    token = _TABLES.set([])
+    try:
+        yield
+    finally:
+        tables = _TABLES.get() or []
+        _TABLES.reset(token)
+        for table in tables:
+            path = spark._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)

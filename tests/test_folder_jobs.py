@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import re
 
 import pytest
 
+from feedworks import session
 from feedworks.plans import cdc, posts
 from feedworks.plans.tables import SCHEMAS
 from feedworks.streaming import jobs
@@ -190,6 +192,20 @@ def test_silences_longer_than_the_timeout(spark, folder):
     )
 
 
+def test_previews_and_temporary_tables(spark, folder, tmp_path):
+    root = session.checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    with session.temporary_tables(spark):
+        cdc.cdc_row_history(spark, folder).write.parquet(str(tmp_path / "history"))
+        assert len(set(os.listdir(root)) - before) == 1
+    assert set(os.listdir(root)) == before
+    assert spark.read.parquet(str(tmp_path / "history")).count() == 5
+
+    posts.post_ingest(spark, folder, quiet=False)
+    (lines,) = [name for name in set(os.listdir(root)) - before if name.endswith("-preview")]
+    assert spark.read.text(f"{root}/{lines}").count() == 5
+
+
 def test_streams_pass_late_rows_and_store_each_position_once(spark, folder, tmp_path):
     statuses = spark.readStream.schema(SCHEMAS["statuses"]).option("maxFilesPerTrigger", 1).parquet(f"{folder}/statuses.parquet")
     sink = jobs.watermarked(statuses).select("id").writeStream.format("parquet").option("path", str(tmp_path / "rows"))

@@ -50,7 +50,7 @@ def test_one_reply_per_request(spark):
 def test_transport_failure_fails_or_gives_null(spark):
     nulls = call_model(requests_frame(spark, 5), DownBackend(), on_error="null").collect()
     assert [(r.status_code, r.body) for r in nulls] == [(None, None)] * 5
-    with pytest.raises((PythonException, Exception)):
+    with pytest.raises(PythonException, match="connection refused"):
         call_model(requests_frame(spark, 5), DownBackend(), on_error="fail").collect()
 
 
