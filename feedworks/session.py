@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-#: Paths that ``stored`` wrote inside the innermost ``temporary_tables`` block.
-_TABLES: ContextVar[list[str] | None] = ContextVar("tables", default=None)
+#: Paths that ``stored`` wrote inside each open ``temporary_tables`` block, the innermost last.
+_TABLES: list[list[str]] = []
 
 
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "feedworks") -> SparkSession:
@@ -72,9 +71,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    tables = _TABLES.get()
-    if tables is not None:
-        tables.append(path)
+    if _TABLES:
+        _TABLES[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -85,12 +83,10 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     Results are computed late and read those tables, so write what is to stay inside the
     block, to a path of your own.
     """
-    token = _TABLES.set([])
+    _TABLES.append([])
     try:
         yield
     finally:
-        tables = _TABLES.get() or []
-        _TABLES.reset(token)
-        for table in tables:
+        for table in _TABLES.pop():
             path = spark._jvm.org.apache.hadoop.fs.Path(table)
             path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
