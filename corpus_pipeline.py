@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.llm import mixing, packing, quality, simhash, suffixes
-from feedworks.session import stored
+from feedworks.session import temporary_tables, work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,8 +24,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the long strings that occur elsewhere too."""
-    cut = suffixes.drop_repeated_strings(docs, width=200)
+    """Documents with each long string in one place only; those that lose all their text go."""
+    cut = suffixes.drop_repeated_strings(docs, width=200, keep_one=True).where(F.trim("text") != "")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -49,8 +49,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents, each written before the next one reads it."""
+    """All stages over the folder's documents, each written before the next one reads it.
+
+    What a stage stored on its way is removed as soon as its result is written.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = work_dir(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

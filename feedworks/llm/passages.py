@@ -1,11 +1,13 @@
-"""Remove long word passages that occurred before, by compacting a de Bruijn graph of the corpus.
+"""Remove long word passages that occurred before, over compacted paths of word windows.
 
-Every window of ``width`` words is an edge of the graph, between the passages of
-one word less at its start and end. Edges in a row that share an anchor form a
-path. A path on which every document agrees has no branch and stays compact, one row
-for all its edges; only where documents part ways are paths opened into edges.
+Every window of ``width`` words is an edge of a de Bruijn graph, between the passages of
+one word less at its start and end. The whole graph is never built: edges in a row
+that share an anchor travel as one path, and a path on which every document agrees
+stays compact, one row for all its edges. Only where documents part ways are paths opened
+into edges. Neighbouring paths are not joined to longer ones, as no result depends on it.
 Each path and edge keeps the source coordinates of its first occurrence, which tell
-the first occurrence, which stays, from the repeats, which go.
+the first occurrence, which stays, from the repeats, which go. Two independent hashes
+stand for the words of a path or an edge.
 """
 
 from __future__ import annotations
@@ -18,50 +20,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.repeats import Runs, by_document, covered, expand, gathered, keyed, repeated_runs, shared, span_lists
+from feedworks.llm.repeats import CONTENT, Runs, by_document, covered, expand, gathered, keyed, repeated_runs, shared, span_lists
 from feedworks.llm.rolling import RollingHash, word_spans
 from feedworks.session import stored
 
 
+EDGE = ["anchor", "edge", "proof"]
+
+
 def edges(rows: DataFrame, opened: DataFrame, width: int) -> DataFrame:
-    """Every edge of the paths in ``opened``: (``anchor``, ``edge``, ``at`` (id, doc, first word))."""
+    """Every edge of the paths in ``opened``: (``anchor``, ``edge``, ``proof``, ``at`` (id, doc, first word))."""
 
-    def cut(text: bytes, paths: dict[str, np.ndarray], hashes: RollingHash) -> tuple[np.ndarray, ...]:
+    def cut(text: bytes, paths: dict[str, np.ndarray], families: list[RollingHash]) -> tuple[np.ndarray, ...]:
         data, starts, ends = word_spans(text)
         owner, step = expand(paths["windows"])
         at = paths["first"][owner] + step
-        found = hashes.spans(hashes.prefix(data), starts[at], ends[at + width - 1])
-        return paths["anchor"][owner], found.view(np.int64), at
+        found = (h.spans(h.prefix(data), starts[at], ends[at + width - 1]).view(np.int64) for h in families)
+        return paths["anchor"][owner], *found, at
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = RollingHash(12)
+        families = [RollingHash(12), RollingHash(15)]
         for batch in batches:
             rows = enumerate(zip(batch.column("text"), span_lists(batch.column("spans"))))
-            found = ((row, cut(text.as_py(), paths, hashes)) for row, (text, paths) in rows)
+            found = ((row, cut(text.as_py(), paths, families)) for row, (text, paths) in rows)
             yield from gathered(batch, found, fields, "id", "doc")
 
-    fields = {"anchor": pa.int64(), "edge": pa.int64(), "first": pa.int32()}
+    fields = {name: pa.int64() for name in EDGE} | {"first": pa.int32()}
     kind = rows.schema["id"].dataType.simpleString()
     found = rows.join(by_document(opened, "anchor", "first", "windows"), "doc")
-    found = found.mapInArrow(compute, f"anchor long, edge long, first int, id {kind}, doc long")
-    return found.select("anchor", "edge", F.struct("id", "doc", "first").alias("at"))
+    found = found.mapInArrow(compute, f"anchor long, edge long, proof long, first int, id {kind}, doc long")
+    return found.select(*EDGE, F.struct("id", "doc", "first").alias("at"))
 
 
 def repeated_passages(rows: DataFrame, width: int, gram: int) -> DataFrame:
     """(``doc``, ``start``, ``end``) in words of spans whose windows all occurred before."""
     runs = repeated_runs(rows, lambda: Runs(word_spans, width, gram))
     source = F.struct("id", "doc", "first", "windows")
-    paths = runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(source).alias("source"))
+    paths = runs.groupBy(*CONTENT).agg(F.count("*").alias("copies"), F.min(source).alias("source"))
     paths = stored(paths, "paths")
-    copied = paths.where("copies > 1").select("anchor", "run", F.col("source").alias("original"))
-    later = runs.join(copied.hint("shuffle_hash"), ["anchor", "run"]).where(~F.struct("id", "doc", "first").eqNullSafe(F.struct("original.id", "original.doc", "original.first")))
+    copied = paths.where("copies > 1").select(*CONTENT, F.col("source").alias("original"))
+    later = runs.join(copied.hint("shuffle_hash"), CONTENT).where(~F.struct("id", "doc", "first").eqNullSafe(F.struct("original.id", "original.doc", "original.first")))
     whole = later.select("doc", F.col("first").alias("start"), (F.col("first") + F.col("windows") + width - 1).alias("end"))
 
     opened = shared(paths, "anchor").select("anchor", "source.*")
     single = stored(edges(rows, opened, width), "edges")
-    firsts = single.groupBy("anchor", "edge").agg(F.min("at").alias("original"), F.count("*").alias("copies"))
+    firsts = single.groupBy(*EDGE).agg(F.min("at").alias("original"), F.count("*").alias("copies"))
     firsts = stored(firsts.where("copies > 1").drop("copies"), "first-edges")
-    again = single.join(firsts.hint("shuffle_hash"), ["anchor", "edge"]).where(~F.col("at").eqNullSafe(F.col("original")))
+    again = single.join(firsts.hint("shuffle_hash"), EDGE).where(~F.col("at").eqNullSafe(F.col("original")))
     return whole.union(again.select("at.doc", "at.first", F.col("at.first") + width))
 
 

@@ -9,6 +9,8 @@ in a row that share an anchor are a *run*, and only runs travel, one row each:
 - runs with equal anchors and equal contents repeat as a whole;
 - runs with equal anchors but different contents, at the ends of repeated passages,
   have to be opened. One run of each content is enough.
+
+Contents count as equal if two independent hashes of 64 bits agree, ``run`` and ``proof``.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ PLACE = np.uint64(2 * SEGMENT - 1)
 #: Rows that go to Spark at a time; batches of one document each would cost more than their hashes.
 BATCH = 1 << 17
 
+#: What tells the contents of runs apart.
+CONTENT = ["anchor", "run", "proof"]
+
 Units = Callable[[bytes], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -55,11 +60,12 @@ class Runs:
     """Cuts texts into runs and hashes their windows."""
 
     def __init__(self, units: Units, width: int, gram: int):
-        self.units, self.width, self.gram, self.hash = units, width, gram, RollingHash(11)
+        self.units, self.width, self.gram = units, width, gram
+        self.hash, self.check = RollingHash(11), RollingHash(14)
 
     def runs(self, text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-        """A text's runs, a segment at a time: hashes of anchor and content, then first window, windows and
-        how far after the first window's start the anchor lies."""
+        """A text's runs, a segment at a time: hashes of anchor and content (two), then first window, windows
+        and how far after the first window's start the anchor lies."""
         data, starts, ends = self.units(text)
         for first in range(0, len(starts) - self.width + 1, SEGMENT):
             windows = min(SEGMENT, len(starts) - self.width + 1 - first)
@@ -75,8 +81,10 @@ class Runs:
             sizes = np.append(heads[1:], windows) - heads
             last = heads + sizes - 1 + self.width - 1
             contents = self.hash.spans(prefix, begin[heads], end[last])
+            proofs = self.check.spans(self.check.prefix(part), begin[heads], end[last])
             anchor = anchor[heads]
-            yield grams[anchor].view(np.int64), contents.view(np.int64), heads + first, sizes, anchor - heads
+            hashes = (grams[anchor], contents, proofs)
+            yield *(h.view(np.int64) for h in hashes), heads + first, sizes, anchor - heads
 
 
 def document_key(id_col: str, text_col: str) -> Column:
@@ -117,7 +125,7 @@ def gathered(
 
 
 def repeated_runs(rows: DataFrame, cutter: Callable[[], Runs]) -> DataFrame:
-    """(``anchor``, ``run``, ``first``, ``windows``, ``lead``, ``id``, ``doc``) of all runs whose anchor occurs again."""
+    """(``anchor``, ``run``, ``proof``, ``first``, ``windows``, ``lead``, ``id``, ``doc``) of all runs whose anchor occurs again."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = cutter()
@@ -126,9 +134,9 @@ def repeated_runs(rows: DataFrame, cutter: Callable[[], Runs]) -> DataFrame:
             found = ((row, part) for row, text in texts for part in runs.runs(text.as_py() or b""))
             yield from gathered(batch, found, fields, "id", "doc")
 
-    fields = {"anchor": pa.int64(), "run": pa.int64(), "first": pa.int32(), "windows": pa.int32(), "lead": pa.int32()}
+    fields = {name: pa.int64() for name in CONTENT} | {name: pa.int32() for name in ("first", "windows", "lead")}
     kind = rows.schema["id"].dataType.simpleString()
-    schema = f"anchor long, run long, first int, windows int, lead int, id {kind}, doc long"
+    schema = f"anchor long, run long, proof long, first int, windows int, lead int, id {kind}, doc long"
     return stored(shared(stored(rows.mapInArrow(compute, schema), "runs"), "anchor"), "repeated-runs")
 
 

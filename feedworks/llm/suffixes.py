@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from feedworks.llm.repeats import (
+    CONTENT,
     Runs,
     by_document,
     byte_spans,
@@ -38,6 +39,8 @@ from feedworks.session import stored
 PIECE = 16
 #: Pieces of one core that are sorted in a task; bounds its memory.
 CROWD = 1 << 10
+#: What tells pieces apart.
+PIECE_CONTENT = ["core", "piece", "proof"]
 
 
 class SuffixOrder:
@@ -89,10 +92,11 @@ class SuffixOrder:
             order, run = merged, 2 * run
         return order
 
-    def repeated(self, suffixes: np.ndarray, group: np.ndarray) -> np.ndarray:
+    def repeated(self, suffixes: np.ndarray, group: np.ndarray, keep_one: bool) -> np.ndarray:
         """Those of ``suffixes`` whose first ``depth`` bytes start another suffix of their group.
 
-        After sorting, equal ones are neighbours. Hashes only propose them: their bytes are compared.
+        After sorting, equal ones are neighbours, in the order in which they came. Hashes only propose
+        them: their bytes are compared. ``keep_one`` leaves out the first of equal ones.
         """
         order = self.sort(suffixes, group)
         near = np.flatnonzero((group[1:] == group[:-1]) & (self.common(order[:-1], order[1:]) >= self.depth))
@@ -102,17 +106,17 @@ class SuffixOrder:
             for part in np.array_split(near, len(near) // 4096 + 1)
         ]
         near = np.concatenate(sure)
-        return np.unique(np.concatenate([order[near], order[near + 1]]))
+        return np.unique(order[near + 1] if keep_one else np.concatenate([order[near], order[near + 1]]))
 
 
 def pieces(rows: DataFrame, opened: DataFrame, width: int) -> DataFrame:
-    """The runs in ``opened`` cut into pieces: (``core``, ``piece``, ``start``, ``end``, ``copies``, ``doc``).
+    """The runs in ``opened`` cut into pieces: (``core``, ``piece``, ``proof``, ``start``, ``end``, ``copies``, ``doc``).
 
     A piece holds the windows that start in the same ``PIECE`` places before the
-    anchor. ``core`` hashes what all windows of those places share, ``piece`` its whole text.
+    anchor. ``core`` hashes what all windows of those places share, ``piece`` and ``proof`` its whole text.
     """
 
-    def cut(text: bytes, runs: dict[str, np.ndarray], hashes: RollingHash) -> tuple[np.ndarray, ...]:
+    def cut(text: bytes, runs: dict[str, np.ndarray], hashes: RollingHash, check: RollingHash) -> tuple[np.ndarray, ...]:
         first, lead = runs["first"].astype(np.int64), runs["lead"].astype(np.int64)
         last = first + runs["windows"] - 1
         nearest = (first + lead - last) // PIECE
@@ -120,19 +124,20 @@ def pieces(rows: DataFrame, opened: DataFrame, width: int) -> DataFrame:
         high = (first + lead)[owner] - PIECE * (nearest[owner] + step)
         low = high - PIECE + 1
         start, end = np.maximum(low, first[owner]), np.minimum(high, last[owner]) + width
-        prefix = hashes.prefix(np.frombuffer(text, dtype=np.uint8))
-        core, piece = hashes.spans(prefix, high, low + width), hashes.spans(prefix, start, end)
-        return core.view(np.int64), piece.view(np.int64), start, end, runs["copies"][owner]
+        data = np.frombuffer(text, dtype=np.uint8)
+        prefix = hashes.prefix(data)
+        found = hashes.spans(prefix, high, low + width), hashes.spans(prefix, start, end), check.spans(check.prefix(data), start, end)
+        return *(h.view(np.int64) for h in found), start, end, runs["copies"][owner]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = RollingHash(12)
+        families = RollingHash(12), RollingHash(15)
         for batch in batches:
             rows = enumerate(zip(batch.column("text"), span_lists(batch.column("spans"))))
-            yield from gathered(batch, ((row, cut(text.as_py(), runs, hashes)) for row, (text, runs) in rows), fields, "doc")
+            yield from gathered(batch, ((row, cut(text.as_py(), runs, *families)) for row, (text, runs) in rows), fields, "doc")
 
-    fields = {"core": pa.int64(), "piece": pa.int64(), "start": pa.int32(), "end": pa.int32(), "copies": pa.int64()}
+    fields = {name: pa.int64() for name in PIECE_CONTENT} | {"start": pa.int32(), "end": pa.int32(), "copies": pa.int64()}
     found = rows.join(by_document(opened, "first", "windows", "lead", "copies"), "doc")
-    return found.mapInArrow(compute, "core long, piece long, start int, end int, copies long, doc long")
+    return found.mapInArrow(compute, "core long, piece long, proof long, start int, end int, copies long, doc long")
 
 
 def piece_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -142,8 +147,11 @@ def piece_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return each.withColumn("text", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")))
 
 
-def sorted_repeats(texts: DataFrame, width: int) -> DataFrame:
-    """(``doc``, ``start``, ``end``) of windows of single pieces that also lie in another piece of their core."""
+def sorted_repeats(texts: DataFrame, width: int, keep_one: bool) -> DataFrame:
+    """(``doc``, ``start``, ``end``) of windows that also lie in another piece of their core.
+
+    Pieces with copies go anyway, unless ``keep_one`` keeps each window's first place.
+    """
 
     def search(rows: pa.Table) -> pa.RecordBatch:
         core, copies, doc, begin = (rows[c].to_numpy() for c in ("core", "copies", "doc", "start"))
@@ -152,9 +160,10 @@ def sorted_repeats(texts: DataFrame, width: int) -> DataFrame:
         offsets = np.cumsum(sizes) - sizes
         owner, step = expand(sizes - width + 1)
         group = np.cumsum(np.diff(core, prepend=core[0]) != 0)[owner]
-        again = SuffixOrder(text, width, RollingHash(13)).repeated(offsets[owner] + step, group)
+        again = SuffixOrder(text, width, RollingHash(13)).repeated(offsets[owner] + step, group, keep_one)
         owner = np.searchsorted(offsets, again, side="right") - 1
-        owner, again = owner[copies[owner] == 1], again[copies[owner] == 1]
+        wanted = (copies[owner] == 1) | keep_one
+        owner, again = owner[wanted], again[wanted]
         start = begin[owner] + again - offsets[owner]
         columns = [pa.array(doc[owner]), pa.array(start, pa.int32()), pa.array(start + width, pa.int32())]
         return pa.RecordBatch.from_arrays(columns, names=["doc", "start", "end"])
@@ -172,10 +181,10 @@ def sorted_repeats(texts: DataFrame, width: int) -> DataFrame:
         if waiting:
             yield search(waiting)
 
-    return texts.repartition("core").sortWithinPartitions("core").mapInArrow(compute, "doc long, start int, end int")
+    return texts.repartition("core").sortWithinPartitions("core", "doc", "start").mapInArrow(compute, "doc long, start int, end int")
 
 
-def counted_repeats(texts: DataFrame, width: int) -> DataFrame:
+def counted_repeats(texts: DataFrame, width: int, keep_one: bool) -> DataFrame:
     """What ``sorted_repeats`` finds, for any number of pieces in a core: every window is a row, and equal ones are counted.
 
     Two independent hashes stand for the bytes of a window.
@@ -195,36 +204,48 @@ def counted_repeats(texts: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["window", "proof", "start", "copies", "doc"])
 
     windows = stored(texts.mapInArrow(compute, "window long, proof long, start int, copies long, doc long"), "windows")
-    counted = windows.groupBy("window", "proof").agg(F.count("*").alias("copies")).where("copies > 1")
-    again = copied(windows.where("copies = 1"), stored(counted, "repeated-windows"), ["window", "proof"])
+    counted = windows.groupBy("window", "proof").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start")).alias("source"))
+    wanted = windows if keep_one else windows.where("copies = 1")
+    again = copied(wanted, stored(counted.where("copies > 1"), "repeated-windows"), ["window", "proof"], "start", keep_one)
     return again.select("doc", "start", (F.col("start") + width).alias("end"))
 
 
-def copied(rows: DataFrame, counted: DataFrame, key: list[str]) -> DataFrame:
-    """Those of ``rows`` that ``counted`` found more than one copy of."""
-    return rows.join(counted.where("copies > 1").select(*key).hint("shuffle_hash"), key, "left_semi")
+def copied(rows: DataFrame, counted: DataFrame, key: list[str], at: str, keep_one: bool) -> DataFrame:
+    """Those of ``rows`` that ``counted`` found more than one copy of.
+
+    With ``keep_one``, the copy in ``source`` is left out; ``at`` names the column of its place.
+    """
+    again = counted.where("copies > 1").select(*key, F.struct("source.doc", f"source.{at}").alias("kept")).hint("shuffle_hash")
+    if not keep_one:
+        return rows.join(again.drop("kept"), key, "left_semi")
+    return rows.join(again, key).where(F.struct("doc", at) != F.col("kept")).drop("kept")
+
 
+def repeated_strings(rows: DataFrame, width: int, gram: int, keep_one: bool = False) -> DataFrame:
+    """(``doc``, ``start``, ``end``) in bytes of spans whose windows all occur elsewhere too.
 
-def repeated_strings(rows: DataFrame, width: int, gram: int) -> DataFrame:
-    """(``doc``, ``start``, ``end``) in bytes of spans whose windows all occur elsewhere too."""
+    With ``keep_one``, the first place of every window, by document hash and then by
+    start, is in none of them.
+    """
     runs = repeated_runs(rows, lambda: Runs(byte_spans, width, gram))
-    # any occurrence can stand for its copies, as all of them go
-    sources = [F.first(c).alias(c) for c in ("doc", "first", "windows", "lead")]
-    contents = stored(runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), *sources), "run-contents")
-    whole = copied(runs, contents, ["anchor", "run"])
+    # the first occurrence stands for its copies
+    source = F.min(F.struct("doc", "first", "windows", "lead")).alias("source")
+    contents = stored(runs.groupBy(*CONTENT).agg(F.count("*").alias("copies"), source), "run-contents")
+    whole = copied(runs, contents, CONTENT, "first", keep_one)
     whole = whole.select("doc", F.col("first").alias("start"), (F.col("first") + F.col("windows") + width - 1).alias("end"))
 
-    cut = stored(pieces(rows, shared(contents, "anchor"), width), "pieces")
-    sources = [F.first(c).alias(c) for c in ("doc", "start", "end")]
-    distinct = stored(cut.groupBy("core", "piece").agg(F.sum("copies").alias("copies"), *sources), "distinct-pieces")
-    alike = copied(cut, distinct, ["core", "piece"]).select("doc", "start", "end")
+    opened = shared(contents, "anchor").select("copies", "source.*")
+    cut = stored(pieces(rows, opened, width), "pieces")
+    source = F.min(F.struct("doc", "start", "end")).alias("source")
+    distinct = stored(cut.groupBy(*PIECE_CONTENT).agg(F.sum("copies").alias("copies"), source), "distinct-pieces")
+    alike = copied(cut, distinct, PIECE_CONTENT, "start", keep_one).select("doc", "start", "end")
 
-    wanted = shared(distinct, "core").select("core", "copies", "doc", "start", "end")
+    wanted = shared(distinct, "core").select("core", "copies", "source.*")
     texts = stored(piece_texts(rows, wanted), "piece-texts")
     crowded = stored(texts.groupBy("core").count().where(F.col("count") > CROWD).select("core"), "crowded-cores")
     # one core for more than CROWD pieces: a short list
     few, many = (texts.join(F.broadcast(crowded), "core", how) for how in ("left_anti", "left_semi"))
-    return whole.union(alike).union(sorted_repeats(few, width)).union(counted_repeats(many, width))
+    return whole.union(alike).union(sorted_repeats(few, width, keep_one)).union(counted_repeats(many, width, keep_one))
 
 
 def cut_repeated_strings(
@@ -234,16 +255,17 @@ def cut_repeated_strings(
     id_col: str = "doc_id",
     text_col: str = "text",
     whole_characters: bool = False,
+    keep_one: bool = False,
 ) -> DataFrame:
     """``docs`` with struct ``__cut``: kept (bytes), n_bytes, n_removed and n_spans (maximal removed runs).
 
     A byte goes if any string of ``width`` bytes over it also starts anywhere else,
-    in another row or the same one; every occurrence goes, the first too. Strings are judged on
+    in another row or the same one. Every occurrence goes, or all but one with ``keep_one``. Strings are judged on
     the given texts and never cross rows. Texts are UTF-8, so a cut may fall inside a
     character; with ``whole_characters``, what it leaves of one goes too. Null texts are
     empty, null ids are ids, and equal rows are copies of each other.
     """
-    spans = stored(repeated_strings(keyed(docs, id_col, text_col), width, gram), "strings")
+    spans = stored(repeated_strings(keyed(docs, id_col, text_col), width, gram, keep_one), "strings")
     spans = by_document(spans, "start", "end").withColumnsRenamed({"doc": "__doc", "spans": "__spans"})
     cut = pa.struct([("kept", pa.binary()), *((n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans"))])
 

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from feedworks.llm import language, mixing, nearest, packing, passages, quality, sharding, simhash, sketches, suffixes
+from feedworks.llm import language, mixing, nearest, packing, passages, quality, repeats, sharding, simhash, sketches, suffixes
 
 SCHEMA = "doc_id long, text string, source string, copies int, size string"
 
@@ -62,6 +62,39 @@ def test_repeated_strings_match_brute_force(docs, nothing):
     assert suffixes.cut_repeated_strings(nothing).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [suffixes.CROWD, 0])
+def test_one_place_of_each_repeated_string_can_stay(docs, monkeypatch, crowd):
+    monkeypatch.setattr(suffixes, "CROWD", crowd)
+    keyed = docs.select("doc_id", "text", suffixes.document_key("doc_id", "text").alias("doc")).orderBy("doc").collect()
+    seen, want = set(), {}
+    for row in keyed:
+        text = (row.text or "").encode()
+        drop = np.zeros(len(text), dtype=bool)
+        for i in range(len(text) - 199):
+            drop[i : i + 200] |= text[i : i + 200] in seen
+            seen.add(text[i : i + 200])
+        want[row.doc_id] = (bytes(np.frombuffer(text, np.uint8)[~drop]),)
+    assert by_id(suffixes.cut_repeated_strings(docs, keep_one=True), "__cut.kept") == want
+
+
+def test_equal_hashes_of_different_text_remove_nothing(spark, monkeypatch):
+    draw = random.Random(9)
+    texts = [(i, " ".join(str(draw.random()) for _ in range(40)), "a", 7, "s") for i in range(30)]
+    docs = spark.createDataFrame(texts, SCHEMA)
+    honest = repeats.Runs.runs
+
+    def colliding(self, text):
+        for anchor, run, *rest in honest(self, text):
+            yield anchor * 0, run * 0, *rest
+
+    monkeypatch.setattr(repeats.Runs, "runs", colliding)  # every anchor and first hash the same
+    assert all(row.n_removed == 0 for row in passages.drop_repeated_passages(docs).collect())
+    assert repeats.repeated_runs(repeats.keyed(docs, "doc_id", "text"), lambda: repeats.Runs(repeats.byte_spans, 200, 50)).count() > 0
+    runs = suffixes.repeated_strings(repeats.keyed(docs, "doc_id", "text"), 200, 50)
+    assert runs.count() == 0
+
+
+
 def test_repeated_passages_match_brute_force(docs, nothing):
     seen, want = set(), {}
     for key, text in sorted((r[:2] for r in made_up_texts()), key=lambda r: (r[0] is not None, r[0])):
