@@ -54,25 +54,51 @@ def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarra
     turned = (vectors - centre) @ turn
     norms = np.linalg.norm(turned, axis=1)
     fits = np.abs(turned).sum(axis=1) / np.maximum(norms, 1e-300) / np.sqrt(vectors.shape[1])
-    return centre, np.packbits(turned > 0, axis=1), norms, np.where(norms > 0, fits, 1.0)
+    return centre, words_of(turned > 0), norms, np.where(norms > 0, fits, 1.0)
+
+
+def words_of(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits packed into whole words of 64."""
+    packed = np.packbits(bits, axis=1)
+    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
+
+
+def inner_products(turned: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inner products of rotated queries with the signs that ``codes`` stand for, and how far off they can be.
+
+    A query's numbers are rounded to 16 levels, one word of bits for each binary digit, so
+    that only common bits have to be counted.
+    """
+    low = turned.min(axis=1, keepdims=True)
+    step = np.maximum((turned.max(axis=1, keepdims=True) - low) / 15, 1e-300)
+    levels = np.rint((turned - low) / step).astype(np.uint8)
+    picked = np.zeros((len(turned), len(codes)), dtype=np.int32)
+    for digit in range(4):
+        plane = words_of(levels >> digit & 1)
+        for word in range(codes.shape[1]):
+            picked += np.bitwise_count(plane[:, word, None] & codes[:, word]).astype(np.int32) << digit
+    rounded = low + step * levels
+    above = low * np.bitwise_count(codes).sum(axis=1) + step * picked
+    return 2 * above - rounded.sum(axis=1, keepdims=True), np.abs(turned - rounded).sum(axis=1, keepdims=True)
 
 
 def search_block(block: dict, query_ids: np.ndarray, queries: np.ndarray, turn: np.ndarray, k: int, bound: float):
     """(query's place, id, distance) of each query's ``k`` nearest in the block.
 
-    Squared distances are estimated from the codes, with an error of at most
-    ``bound`` standard deviations. What could still be among the ``k`` nearest
-    by its lower bound is compared with the original vectors.
+    Squared distances are estimated from the packed codes, with an error of at most
+    ``bound`` standard deviations and what rounding the query adds. Original vectors are
+    read only for what could still be among the ``k`` nearest by its lower bound.
     """
     dim = queries.shape[1]
     ids, norms, fits = (np.frombuffer(block[c], t) for c, t in (("ids", np.int64), ("norms", float), ("fits", float)))
     vectors = np.frombuffer(block["vectors"]).reshape(-1, dim)
-    bits = np.unpackbits(np.frombuffer(block["codes"], np.uint8).reshape(len(ids), -1), axis=1, count=dim)
     turned = (queries - np.frombuffer(block["centre"])) @ turn
-    inner = turned @ (bits.T * 2.0 - 1) / np.sqrt(dim) / fits
+    inner, rounding = inner_products(turned, np.frombuffer(block["codes"], np.uint64).reshape(len(ids), -1))
+    inner, rounding = inner / np.sqrt(dim) / fits, rounding / np.sqrt(dim) / fits
     reach = np.linalg.norm(turned, axis=1)[:, None]
     estimate = reach**2 + norms**2 - 2 * norms * inner
-    slack = 2 * norms * reach * bound * np.sqrt(np.maximum(1 - fits**2, 0)) / fits / np.sqrt(max(dim - 1, 1)) + 1e-9
+    spread = reach * bound * np.sqrt(np.maximum(1 - fits**2, 0)) / fits / np.sqrt(max(dim - 1, 1))
+    slack = 2 * norms * (spread + rounding) + 1e-9
     own = ids == query_ids[:, None]
     upper = np.where(own, np.inf, estimate + slack)
     limit = np.partition(upper, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
@@ -104,7 +130,7 @@ def nearest(
     vector_col: str = "embedding",
     seed: int = 9,
     bound: float = 4.0,
-    spread: int = 32,
+    spread: int | None = None,
 ) -> DataFrame:
     """(``query_id``, ``rank``, id, ``score``): the ``k`` nearest rows of each row where ``queries`` holds.
 
@@ -115,9 +141,11 @@ def nearest(
     different vector.
 
     Blocks of queries meet blocks of coded vectors. ``spread`` copies of a query
-    block share the vector blocks, so work is dealt evenly whatever the data hold.
+    block share the vector blocks, so work is dealt evenly whatever the data hold. By
+    default there is a copy for every 16 vector blocks, and at least 32.
     """
     index = build_index(vectors, id_col, vector_col, seed)
+    spread = spread or max(32, index.count() // 16)
     asked = vectors.where(queries & F.col(id_col).isNotNull()).select(id_col, vector_col)
     parts = -(-asked.count() // QUERY_BLOCK) or 1
 

@@ -16,11 +16,11 @@ from feedworks.llm.rolling import RollingHash, word_spans
 class Sketcher:
     """Sketches texts by keeping every word-shingle hash below a fixed fraction of all values.
 
-    Whether a shingle is kept depends on the shingle alone, so the union of two
-    sketches is the sketch of both texts together, and the share of one sketch found in
+    Whether a shingle is kept depends on the shingle alone, so the share of one sketch found in
     another estimates how much of the text is contained there. A text whose
     shingles all lie above the threshold keeps its smallest one, so that only texts
     without a word have an empty sketch. Texts shorter than a shingle are one shingle.
+    ``merged`` gives the sketch of all shingles of two texts from their sketches.
     """
 
     def __init__(self, shingle: int = 5, keep_one_in: int = 8, seed: int = 5):
@@ -35,6 +35,11 @@ class Sketcher:
         kept = hashes[hashes < self.limit]
         return np.unique(kept) if len(kept) else hashes.min(keepdims=True)
 
+    def merged(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The sketch of the shingles of both texts; a smallest one above the threshold stays only if nothing lies below."""
+        both = np.union1d(a, b)
+        return both[: max(1, int((both < self.limit).sum()))]
+
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of the smaller sketch that the other contains; two empty sketches are alike, one is not."""

@@ -294,3 +294,20 @@ def test_repeated_queries_get_all_neighbours(spark):
         ranked = sorted((float(np.linalg.norm(np.subtract(v, query))), i) for i, v in vectors)[:5]
         want += [(rank, i) for rank, (_, i) in enumerate(ranked, 1)]
     assert sorted((r["rank"], r["vec_id"]) for r in found) == sorted(want)
+
+
+def test_merged_sketches_equal_the_sketch_of_all_shingles():
+    draw = random.Random(6)
+    sketcher = sketches.Sketcher(shingle=1)
+    for _ in range(300):
+        a, b = (" ".join(str(draw.randrange(60)) for _ in range(draw.choice([0, 1, 2, 5, 40]))) for _ in range(2))
+        found = sketcher.merged(*(sketcher.sketch(text.encode()) for text in (a, b)))
+        assert found.tolist() == sketcher.sketch(f"{a} {b}".encode()).tolist()
+
+
+@pytest.mark.parametrize("dim", [1, 7, 64, 100])
+def test_estimates_from_packed_bits_stay_within_their_error(dim):
+    draw = np.random.default_rng(dim)
+    queries, vectors = draw.standard_normal((20, dim)), draw.standard_normal((30, dim))
+    estimate, error = nearest.inner_products(queries, nearest.words_of(vectors > 0))
+    assert (np.abs(estimate - queries @ np.where(vectors > 0, 1, -1).T) <= error + 1e-9).all()
