@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.rolling import RollingHash, word_spans
@@ -66,6 +66,18 @@ def sketch_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return docs.select(id_col, text_col).mapInArrow(compute, f"`{id_col}` {kind}, fingerprint string")
 
 
+def place_among(value: Column, bounds: list, kind: str) -> Column:
+    """A number that grows with how many of the sorted ``bounds`` lie below ``value``.
+
+    Looks through the last bounds of about as many groups as each has members, then through one group.
+    """
+    size = int(len(bounds) ** 0.5) + 1
+    groups = [bounds[i : i + size] for i in range(0, len(bounds), size)]
+    group = F.size(F.filter(F.lit([g[-1] for g in groups]).cast(f"array<{kind}>"), lambda b: b < value))
+    inside = F.filter(F.get(F.lit(groups).cast(f"array<array<{kind}>>"), group), lambda b: b < value)
+    return group * size + F.coalesce(F.array_size(inside), F.lit(0))
+
+
 def in_runs(docs: DataFrame, id_col: str, text_col: str, runs: int) -> DataFrame:
     """(``run``, ``extra``, ``id``, ``tag``, ``text``): rows dealt to runs of neighbouring ids.
 
@@ -78,11 +90,11 @@ def in_runs(docs: DataFrame, id_col: str, text_col: str, runs: int) -> DataFrame
     shares = [i / runs for i in range(1, runs)]
     bounds = rows.select(F.percentile_approx("id", shares, 100 * runs)).first()[0] if shares else []
     bounds = sorted(set(bounds or []))
-    run = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col("id"))) if bounds else F.lit(0)
+    kind = docs.schema[id_col].dataType.simpleString()
+    run = place_among(F.col("id"), bounds, kind) if bounds else F.lit(0)
     rows = rows.withColumn("run", F.when(F.col("id").isNull(), -1).otherwise(run))
     heads = sorted(rows.groupBy("run").agg(F.max(F.struct("id", "tag")).alias("head")).collect())
     extras = [(heads[i + 1 - len(heads)].run, *heads[i].head) for i in range(len(heads))]
-    kind = docs.schema[id_col].dataType.simpleString()
     extras = docs.sparkSession.createDataFrame(extras, f"into int, head_id {kind}, head_tag long")
     again = rows.join(F.broadcast(extras), F.col("id").eqNullSafe(F.col("head_id")) & (F.col("tag") == F.col("head_tag")), "left")
     places = F.array_compact(F.array(F.struct("run", F.lit(False).alias("extra")), F.when(F.col("into").isNotNull(), F.struct(F.col("into").alias("run"), F.lit(True).alias("extra")))))

@@ -311,3 +311,11 @@ def test_estimates_from_packed_bits_stay_within_their_error(dim):
     queries, vectors = draw.standard_normal((20, dim)), draw.standard_normal((30, dim))
     estimate, error = nearest.inner_products(queries, nearest.words_of(vectors > 0))
     assert (np.abs(estimate - queries @ np.where(vectors > 0, 1, -1).T) <= error + 1e-9).all()
+
+
+@pytest.mark.parametrize("count", [1, 2, 10, 57])
+def test_places_grow_with_the_bounds_below(spark, count):
+    bounds = sorted(random.Random(count).sample(range(100), count))
+    places = spark.range(101).select("id", sketches.place_among(F.col("id"), bounds, "bigint").alias("place")).orderBy("id").collect()
+    below = [sum(b < row.id for b in bounds) for row in places]
+    assert all((a.place < b.place) == (x < y) and a.place <= b.place for a, b, x, y in zip(places, places[1:], below, below[1:]))
