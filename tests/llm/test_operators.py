@@ -265,9 +265,9 @@ def test_crowded_cores_are_counted_instead_of_sorted(spark, monkeypatch):
     want = by_id(suffixes.cut_repeated_strings(table), "__cut.*")
     largest, sort = [], suffixes.sorted_repeats
 
-    def watched(pieces, width):
+    def watched(pieces, *options):
         largest.append(max((r["count"] for r in pieces.groupBy("core").count().collect()), default=0))
-        return sort(pieces, width)
+        return sort(pieces, *options)
 
     monkeypatch.setattr(suffixes, "sorted_repeats", watched)
     monkeypatch.setattr(suffixes, "CROWD", 8, raising=False)
