@@ -50,12 +50,6 @@ class QualityModel:
         return measure
 
 
-def excerpt(text: Column, key: Column, size: int) -> Column:
-    """``size`` characters from a place in ``text`` that a hash of ``key`` picks."""
-    room = F.greatest(F.length(text) - size, F.lit(0)) + 1
-    return F.substring(text, F.pmod(F.hash(key), room) + 1, F.lit(size))
-
-
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, rounds: int = 25) -> np.ndarray:
     """Weights of a logistic regression by Newton steps, lightly held towards zero."""
     scale = np.maximum(np.abs(features).max(axis=0, initial=0), 1e-9)
@@ -71,14 +65,13 @@ def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     per_label: int = 4000,
-    excerpt_chars: int = 500,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
 ) -> QualityModel:
     """Learn from at most ``per_label`` documents of label 0 and of label 1, picked by a hash of their ids.
 
-    One half gives excerpts to the dictionaries. The other half is compressed with
+    One half gives its whole texts to the dictionaries. The other half is compressed with
     them and calibrates the score; its rows weigh as much as their label is frequent among
     all labels. Null labels are ignored, and a missing label leaves a valid model.
     """
@@ -90,8 +83,7 @@ def fit_quality(
     rows = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text")).join(picked, "__id")
     rows = stored(rows.withColumn("__half", F.pmod(F.xxhash64(F.lit(1), "__id"), F.lit(2))), "quality-rows")
 
-    words = rows.where("__half = 0").select("__id", "__label", excerpt(F.col("__text"), F.col("__id"), excerpt_chars).alias("words"))
-    found = sorted((r["__label"], r["__id"], r["words"] or "") for r in words.collect())
+    found = sorted((r["__label"], r["__id"], r["__text"] or "") for r in rows.where("__half = 0").collect())
     bad, good = ("\n".join(t for label, _, t in found if label == q).encode() for q in (0, 1))
     model = QualityModel(bad, good)
 
