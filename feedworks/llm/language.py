@@ -10,12 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.llm.quality import excerpt
 from feedworks.llm.rolling import RollingHash
-from feedworks.session import stored
 
 LETTERS, BREAK = re.compile(r"[^\W\d_]+"), re.compile(r"[\W\d_]")
 #: Characters of text, and words remembered, at a time; a block goes on to the end of its last word.
@@ -147,17 +145,21 @@ def fit_languages(
     docs: DataFrame,
     pieces: list[bytes],
     per_language: int = 1000,
-    excerpt_chars: int = 1000,
     rounds: int = 3,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Learn piece probabilities from excerpts of at most ``per_language`` documents of each language.
+    """Learn piece probabilities from the words of at most ``per_language`` whole texts of each language.
 
-    Documents are picked by a hash of their text. Expectation maximisation: each
+    Texts are picked by their hash; copies count once. Expectation maximisation: each
     round counts the pieces that all segmentations of the words expect, then makes
     the counts the new probabilities. Null languages and texts are ignored.
     """
+
+    @F.pandas_udf("array<string>")
+    def words_of(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: [word for block in text_blocks(text) for word in LETTERS.findall(block.lower())])
+
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
     sizes = dict(rows.groupBy("lang").count().collect())
     languages = sorted(sizes)
@@ -166,16 +168,17 @@ def fit_languages(
     # a fixed share of each language's hash range holds the sample; the limit settles the rest
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, 2 * per_language / sizes[lang]))])
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(2**53)
-    near = rows.where(draw < share[F.col("lang")])
-    near = stored(near.select("lang", draw.alias("draw"), excerpt(F.col("text"), F.col("text"), excerpt_chars).alias("text")), "language-sample")
-    counts: dict[bytes, np.ndarray] = {}
-    for column, lang in enumerate(languages):
-        for row in near.where(F.col("lang") == lang).orderBy("draw", "text").limit(per_language).collect():
-            for word in LETTERS.findall(row["text"].lower()):
-                counts.setdefault(cut(word), np.zeros(len(languages)))[column] += 1
-    if not counts:
+    near = rows.where(draw < share[F.col("lang")]).groupBy("lang", draw.alias("draw")).agg(F.min("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    picked = near.withColumn("place", place).where(F.col("place") <= per_language)
+    counted = picked.select("lang", F.explode(words_of("text")).alias("word")).groupBy("word", "lang").count().collect()
+    if not counted:
         return LanguageModel(pieces)
-    words, times = list(counts), np.array(list(counts.values()))
+    spelled = sorted({row["word"] for row in counted})
+    number = {word: i for i, word in enumerate(spelled)}
+    words, times = [cut(word) for word in spelled], np.zeros((len(spelled), len(languages)))
+    for word, lang, count in counted:
+        times[number[word], languages.index(lang)] = count
     lattice = Lattice(pieces)
     odds = np.full((len(pieces), len(languages)), 1 / len(pieces))
     for _ in range(rounds):
