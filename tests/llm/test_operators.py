@@ -6,6 +6,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from feedworks.llm import language, mixing, nearest, packing, passages, quality, repeats, sharding, simhash, sketches, suffixes
+from feedworks.llm.graph import components
 
 SCHEMA = "doc_id long, text string, source string, copies int, size string"
 
@@ -174,6 +176,28 @@ def test_length_buckets_are_optimal_and_batches_fit(docs, nothing):
     assert packing.pack_batches(nothing).count() == 0
 
 
+def test_bounds_of_long_documents_are_exact():
+    draw = np.random.default_rng(4)
+    for _ in range(50):
+        histogram = {int(x): int(n) for x, n in zip(draw.integers(0, 20_000, 9), draw.integers(1, 99, 9))}
+        *inner, longest = sorted(histogram)
+
+        def cost(bounds):
+            return sum(n * min(b for b in bounds if b >= x) for x, n in histogram.items())
+
+        bounds = packing.best_bounds(histogram, 4)
+        assert len(bounds) <= 4 and cost(bounds) == min(cost((*some, longest)) for some in combinations(inner, 3))
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(7, i) for i in range(200, 230)]
+    ring = [(i, 300 + (i + 1) % 9) for i in range(300, 309)]
+    links = spark.createDataFrame(chain + star + ring + [(5, 5)], "a long, b long")
+    found = {(r["node"], r["root"]) for r in components(links).collect()}
+    assert found == {(i, 100) for i in range(100, 141)} | {(i, 7) for i in (7, *range(200, 230))} | {(i, 300) for i in range(300, 309)}
+
+
 def test_sketches_follow_the_next_document(docs, nothing):
     rows = sorted((r[:2] for r in made_up_texts()), key=lambda r: (r[0] is not None, r[0]), reverse=True)
     got = by_id(sketches.sketch_edits(docs, runs=4), "n_chars", "edited_sha256", "fingerprint", "near_edited", "near_next")
