@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.repeats import CONTENT, Runs, by_document, covered, expand, gathered, keyed, repeated_runs, shared, span_lists
+from feedworks.llm.repeats import CONTENT, Runs, by_document, covered, expand, gathered, keyed, matched, repeated_runs, shared, span_lists
 from feedworks.llm.rolling import RollingHash, word_spans
 from feedworks.session import stored
 
@@ -58,15 +58,15 @@ def repeated_passages(rows: DataFrame, width: int, gram: int) -> DataFrame:
     source = F.struct("id", "doc", "first", "windows")
     paths = runs.groupBy(*CONTENT).agg(F.count("*").alias("copies"), F.min(source).alias("source"))
     paths = stored(paths, "paths")
-    copied = paths.where("copies > 1").select(*CONTENT, F.col("source").alias("original"))
-    later = runs.join(copied.hint("shuffle_hash"), CONTENT).where(~F.struct("id", "doc", "first").eqNullSafe(F.struct("original.id", "original.doc", "original.first")))
+    copied = paths.where("copies > 1").select(*CONTENT, "copies", F.col("source").alias("original"))
+    later = matched(runs, copied, CONTENT).where(~F.struct("id", "doc", "first").eqNullSafe(F.struct("original.id", "original.doc", "original.first")))
     whole = later.select("doc", F.col("first").alias("start"), (F.col("first") + F.col("windows") + width - 1).alias("end"))
 
     opened = shared(paths, "anchor").select("anchor", "source.*")
     single = stored(edges(rows, opened, width), "edges")
     firsts = single.groupBy(*EDGE).agg(F.min("at").alias("original"), F.count("*").alias("copies"))
-    firsts = stored(firsts.where("copies > 1").drop("copies"), "first-edges")
-    again = single.join(firsts.hint("shuffle_hash"), EDGE).where(~F.col("at").eqNullSafe(F.col("original")))
+    firsts = stored(firsts.where("copies > 1"), "first-edges")
+    again = matched(single, firsts, EDGE).where(~F.col("at").eqNullSafe(F.col("original")))
     return whole.union(again.select("at.doc", "at.first", F.col("at.first") + width))
 
 

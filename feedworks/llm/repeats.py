@@ -31,6 +31,9 @@ PLACE = np.uint64(2 * SEGMENT - 1)
 #: Rows that go to Spark at a time; batches of one document each would cost more than their hashes.
 BATCH = 1 << 17
 
+#: A key in more than one row of so many is joined by broadcast.
+HOT = 1000
+
 #: What tells the contents of runs apart.
 CONTENT = ["anchor", "run", "proof"]
 
@@ -140,14 +143,26 @@ def repeated_runs(rows: DataFrame, cutter: Callable[[], Runs]) -> DataFrame:
     return stored(shared(stored(rows.mapInArrow(compute, schema), "runs"), "anchor"), "repeated-runs")
 
 
-def shared(rows: DataFrame, key: str) -> DataFrame:
-    """Those of ``rows`` whose ``key`` occurs in more than one row.
+def matched(rows: DataFrame, keys: DataFrame, on: list[str], how: str = "inner", times: str = "copies") -> DataFrame:
+    """``rows`` joined with ``keys``, which has one row per key and tells in ``times`` how many rows have it.
 
-    The keys are written first: a join of two plain shuffles is one whose hot keys
-    Spark can split. Each key has one row on the hashed side, which stays even.
+    One key may hold a third of all rows. Keys that hold more than one row in ``HOT`` are
+    fewer than ``HOT``, so they are broadcast and their rows stay where they are. Only the
+    other rows are shuffled, and those spread evenly. Both sides should be stored: they are read twice.
     """
-    keys = stored(rows.groupBy(key).count().where("count > 1").select(key), f"shared-{key}")
-    return rows.join(keys.hint("shuffle_hash"), key, "left_semi")
+    total, most = keys.agg(F.sum(times), F.max(times)).first()
+    if not total or most * HOT <= total:
+        return rows.join(keys.drop(times).hint("shuffle_hash"), on, how)
+    hot = F.col(times) * HOT > total
+    common, others = keys.where(hot).drop(times), keys.where(~hot).drop(times)
+    rest = rows.join(F.broadcast(common.select(*on)), on, "left_anti")
+    return rows.join(F.broadcast(common), on, how).union(rest.join(others.hint("shuffle_hash"), on, how))
+
+
+def shared(rows: DataFrame, key: str) -> DataFrame:
+    """Those of ``rows`` whose ``key`` occurs in more than one row."""
+    keys = rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
+    return matched(rows, stored(keys, f"shared-{key}"), [key], "left_semi")
 
 
 def by_document(spans: DataFrame, *columns: str) -> DataFrame:

@@ -28,6 +28,7 @@ from feedworks.llm.repeats import (
     expand,
     gathered,
     keyed,
+    matched,
     repeated_runs,
     shared,
     span_lists,
@@ -210,15 +211,16 @@ def counted_repeats(texts: DataFrame, width: int, keep_one: bool) -> DataFrame:
     return again.select("doc", "start", (F.col("start") + width).alias("end"))
 
 
-def copied(rows: DataFrame, counted: DataFrame, key: list[str], at: str, keep_one: bool) -> DataFrame:
-    """Those of ``rows`` that ``counted`` found more than one copy of.
+def copied(rows: DataFrame, counted: DataFrame, key: list[str], at: str, keep_one: bool, times: str = "copies") -> DataFrame:
+    """Those of ``rows`` that ``counted`` found more than one copy of; ``times`` names its count of ``rows``.
 
     With ``keep_one``, the copy in ``source`` is left out; ``at`` names the column of its place.
     """
-    again = counted.where("copies > 1").select(*key, F.struct("source.doc", f"source.{at}").alias("kept")).hint("shuffle_hash")
+    kept = F.struct("source.doc", f"source.{at}").alias("kept")
+    again = counted.where("copies > 1").select(*key, F.col(times).alias("times"), kept)
     if not keep_one:
-        return rows.join(again.drop("kept"), key, "left_semi")
-    return rows.join(again, key).where(F.struct("doc", at) != F.col("kept")).drop("kept")
+        return matched(rows, again.drop("kept"), key, "left_semi", "times")
+    return matched(rows, again, key, times="times").where(F.struct("doc", at) != F.col("kept")).drop("kept")
 
 
 def repeated_strings(rows: DataFrame, width: int, gram: int, keep_one: bool = False) -> DataFrame:
@@ -237,8 +239,8 @@ def repeated_strings(rows: DataFrame, width: int, gram: int, keep_one: bool = Fa
     opened = shared(contents, "anchor").select("copies", "source.*")
     cut = stored(pieces(rows, opened, width), "pieces")
     source = F.min(F.struct("doc", "start", "end")).alias("source")
-    distinct = stored(cut.groupBy(*PIECE_CONTENT).agg(F.sum("copies").alias("copies"), source), "distinct-pieces")
-    alike = copied(cut, distinct, PIECE_CONTENT, "start", keep_one).select("doc", "start", "end")
+    distinct = stored(cut.groupBy(*PIECE_CONTENT).agg(F.sum("copies").alias("copies"), F.count("*").alias("pieces"), source), "distinct-pieces")
+    alike = copied(cut, distinct, PIECE_CONTENT, "start", keep_one, "pieces").select("doc", "start", "end")
 
     wanted = shared(distinct, "core").select("core", "copies", "source.*")
     texts = stored(piece_texts(rows, wanted), "piece-texts")

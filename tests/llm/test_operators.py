@@ -198,6 +198,16 @@ def test_components_of_chains_stars_and_rings(spark):
     assert found == {(i, 100) for i in range(100, 141)} | {(i, 7) for i in (7, *range(200, 230))} | {(i, 300) for i in range(300, 309)}
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_hot_keys_join_like_others(spark, monkeypatch, how):
+    monkeypatch.setattr(repeats, "HOT", 4)
+    rows = repeats.stored(spark.range(300).select(F.when(F.col("id") < 200, 0).otherwise(F.col("id") % 30).alias("key"), "id"), "rows")
+    keys = rows.groupBy("key").agg(F.count("*").alias("copies"), F.min("id").alias("least")).where("key % 2 = 0")
+    found = repeats.matched(rows, keys, ["key"], how)
+    assert Counter(found.collect()) == Counter(rows.join(keys.drop("copies"), "key", how).collect())
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().toString()
+
+
 def test_sketches_follow_the_next_document(docs, nothing):
     rows = sorted((r[:2] for r in made_up_texts()), key=lambda r: (r[0] is not None, r[0]), reverse=True)
     got = by_id(sketches.sketch_edits(docs, runs=4), "n_chars", "edited_sha256", "fingerprint", "near_edited", "near_next")
