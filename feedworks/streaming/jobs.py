@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -470,6 +471,13 @@ def _watch_feed(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     yield pd.DataFrame({"feed": [], "last_seen": [], "alerted_at": [], "timeout_s": []})
 
 
+def _newest_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each feed's newest receive time within each Arrow batch."""
+    for batch in batches:
+        newest = pa.Table.from_batches([batch]).group_by("feed").aggregate([("received_at", "max")])
+        yield from newest.select(["feed", "received_at_max"]).rename_columns(["feed", "received_at"]).to_batches()
+
+
 def stall_alerts(statuses: DataFrame, feeds: DataFrame, watched: DataFrame | None = None) -> DataFrame:
     """A live alert per feed that stays silent longer than its timeout, by processing time.
 
@@ -477,8 +485,10 @@ def stall_alerts(statuses: DataFrame, feeds: DataFrame, watched: DataFrame | Non
     and grouped by feed; each feed's state is its last receive time, with a
     processing-time timeout of the feed's ``stall_timeout_s``. A stream of the feeds to
     watch, ``watched``, starts their timers, so that one that never delivers alerts too.
+    Statuses are reduced to each feed's newest before the grouping, so that a busy feed
+    doesn't bring all its rows to one task.
     """
-    arrivals = statuses.select("feed", "received_at")
+    arrivals = statuses.select("feed", "received_at").mapInArrow(_newest_arrivals, "feed string, received_at timestamp")
     if watched is not None:
         arrivals = arrivals.union(watched.select("feed", F.lit(None).cast("timestamp")))
     joined = arrivals.join(feeds.select("feed", "stall_timeout_s"), "feed")

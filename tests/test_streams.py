@@ -6,6 +6,7 @@ import json
 import os
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +144,27 @@ def test_silent_feeds_alert_even_if_they_never_delivered(spark, tmp_path):
     finally:
         query.stop()
     assert (found["f"].last_seen is None, found["g"].last_seen is None) == (False, True)
+
+
+def test_a_busy_feed_reaches_its_watcher_as_few_rows(spark, tmp_path, monkeypatch):
+    def count_arrivals(key, pdfs, state):
+        got = pd.concat(list(pdfs))
+        yield pd.DataFrame({"feed": [key[0]], "last_seen": [got["received_at"].max()], "alerted_at": [None], "timeout_s": [len(got)]})
+
+    # made-up statuses: feed f delivers one a second, feed g one without a receive time
+    seconds = spark.range(5000).select(F.lit("f").alias("feed"), F.timestamp_seconds("id").alias("received_at"))
+    silent = spark.range(1).select(F.lit("g").alias("feed"), F.lit(None).cast("timestamp").alias("received_at"))
+    seconds.union(silent).repartition(2).write.parquet(str(tmp_path / "statuses"))
+    statuses = spark.readStream.schema("feed string, received_at timestamp").parquet(str(tmp_path / "statuses"))
+    feeds = spark.createDataFrame([("f", 2), ("g", 2)], "feed string, stall_timeout_s int")
+    monkeypatch.setattr(jobs, "_watch_feed", count_arrivals)
+    query = jobs.stall_alerts(statuses, feeds).writeStream.format("memory").queryName("busy").start()
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and query.isActive and spark.table("busy").count() < 2:
+            time.sleep(1)
+        found = {r.feed: r for r in spark.table("busy").select("feed", F.unix_seconds("last_seen").alias("last"), "timeout_s").collect()}
+    finally:
+        query.stop()
+    assert (found["f"].last, found["g"].last) == (4999, None)
+    assert found["f"].timeout_s <= 2 and found["g"].timeout_s == 1
